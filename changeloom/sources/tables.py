@@ -8,6 +8,7 @@ filters on ``topic`` and reads four columns scans only those.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeloom.session import ensure_utc
@@ -39,16 +40,13 @@ def read_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_latest_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Rows of an extract table at its latest ``extract_date``."""
-    from pyspark.sql import functions as F
+    """Rows of an extract table at its latest ``extract_date`` (the date is a
+    scalar subquery, evaluated once)."""
     df = read_table(spark, data_dir, name)
-    latest = df.agg(F.max("extract_date").alias("_d"))
-    return df.join(latest.hint("broadcast"), df["extract_date"] == latest["_d"], "left_semi")
+    return df.filter(F.col("extract_date") == df.select(F.max("extract_date")).scalar())
 
 
 def read_earliest_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Rows of an extract table at its earliest ``extract_date``."""
-    from pyspark.sql import functions as F
     df = read_table(spark, data_dir, name)
-    earliest = df.agg(F.min("extract_date").alias("_d"))
-    return df.join(earliest.hint("broadcast"), df["extract_date"] == earliest["_d"], "left_semi")
+    return df.filter(F.col("extract_date") == df.select(F.min("extract_date")).scalar())
