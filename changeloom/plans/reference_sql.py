@@ -383,6 +383,53 @@ GROUP BY topic, id
 HAVING count(*) FILTER (WHERE cdc_op <> 'DELETE') = 0
 """
 
+# DuckDB: claim version histories with validity intervals.
+CLAIM_VERSION_HISTORY_SQL = f"""
+SELECT id AS claim_id,
+  CAST(row_number() OVER w AS INTEGER) AS version, cdc_op,
+  json_extract_string(j, '$.claim_status') AS claim_status,
+  TRY_CAST(json_extract_string(j, '$.paid_amount') AS DECIMAL(18,2)) AS paid_amount,
+  captured_at AS valid_from, lead(captured_at) OVER w AS valid_to,
+  lead(1) OVER w IS NULL AS is_current, "partition" AS _partition, "offset" AS _offset
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM ({CHANGE_EVENTS_SQL}) WHERE topic = 'cdc.public.claims')
+WINDOW w AS (PARTITION BY id ORDER BY coalesce(ts_ms, -9223372036854775807), "offset", "partition")
+"""
+
+# DuckDB: member version histories with validity intervals.
+MEMBER_VERSION_HISTORY_SQL = f"""
+SELECT id AS member_id,
+  CAST(row_number() OVER w AS INTEGER) AS version, cdc_op,
+  json_extract_string(j, '$.plan_id') AS plan_id, json_extract_string(j, '$.state') AS state,
+  captured_at AS valid_from, lead(captured_at) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM ({CHANGE_EVENTS_SQL}) WHERE topic = 'cdc.public.members')
+WINDOW w AS (PARTITION BY id ORDER BY coalesce(ts_ms, -9223372036854775807), "offset", "partition")
+"""
+
+# DuckDB: status transitions between consecutive non-delete claim events.
+STATUS_TRANSITION_COUNTS_SQL = f"""
+SELECT from_status, to_status, count(*) AS transitions FROM (
+  SELECT lag(json_extract_string(j, '$.claim_status')) OVER w AS from_status,
+    json_extract_string(j, '$.claim_status') AS to_status, lag(1) OVER w AS has_prev
+  FROM (SELECT DISTINCT ON ("partition", "offset") * FROM ({CHANGE_EVENTS_SQL})
+        WHERE topic = 'cdc.public.claims' AND cdc_op <> 'DELETE')
+  WINDOW w AS (PARTITION BY id ORDER BY coalesce(ts_ms, -9223372036854775807), "offset", "partition")
+) WHERE has_prev IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY ALL
+"""
+
+# DuckDB: claim events that arrived after a newer event of the same claim.
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT claim_id, "partition", "offset", make_timestamp(ts_ms * 1000) AS source_ts,
+  make_timestamp(newest * 1000) AS newest_before, newest - ts_ms AS behind_ms
+FROM (
+  SELECT id AS claim_id, "partition", "offset", ts_ms,
+    max(ts_ms) OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset"
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT DISTINCT ON ("partition", "offset") * FROM ({CHANGE_EVENTS_SQL})
+        WHERE topic = 'cdc.public.claims' AND ts_ms IS NOT NULL)
+) WHERE newest > ts_ms
+"""
+
 REFERENCE_SQL = {
     "daily_claim_summary": DAILY_CLAIM_SUMMARY_SQL,
     "current_claim_state": CURRENT_CLAIM_STATE_SQL,
@@ -414,4 +461,8 @@ REFERENCE_SQL = {
     "key_partition_conflicts": KEY_PARTITION_CONFLICTS_SQL,
     "payload_field_inventory": PAYLOAD_FIELD_INVENTORY_SQL,
     "orphan_deletes": ORPHAN_DELETES_SQL,
+    "claim_version_history": CLAIM_VERSION_HISTORY_SQL,
+    "member_version_history": MEMBER_VERSION_HISTORY_SQL,
+    "status_transition_counts": STATUS_TRANSITION_COUNTS_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
 }
