@@ -37,6 +37,19 @@ def include_tables(messages: DataFrame, specs: Sequence[TableSpec] = CAPTURED) -
     return messages.filter(F.col("topic").isin([s.topic for s in specs]))
 
 
+def parse_once(parsed: Column) -> Column:
+    """Pin a parse to the projection that computes it.
+
+    Without this, the optimizer inlines the parse into every filter above it
+    and pushes those filters towards the scan, so each payload would be parsed
+    several times, before any repartitioning. Guarding the expression with
+    the task's partition id (always true) makes it non-deterministic, which
+    stops filters from being pushed through the projection; the value is the
+    same on every attempt of a task.
+    """
+    return F.when(F.spark_partition_id() >= 0, parsed)
+
+
 def _key_of(payload: Column, specs: Sequence[TableSpec]) -> Column:
     expr = None
     for spec in specs:
@@ -54,7 +67,7 @@ def classify_messages(messages: DataFrame, specs: Sequence[TableSpec] = CAPTURED
     df = include_tables(messages, specs).select(
         "*",
         staging_table_name(F.col("topic")).alias("staging_table"),
-        F.when(utf8, F.try_parse_json(text)).alias("payload"),
+        parse_once(F.when(utf8, F.try_parse_json(text))).alias("payload"),
     )
     df = df.withColumn("id", _key_of(F.col("payload"), specs))
     empty = F.col("value").isNull() | (F.octet_length("value") == 0)
@@ -63,7 +76,7 @@ def classify_messages(messages: DataFrame, specs: Sequence[TableSpec] = CAPTURED
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
         .when(F.col("payload").isNull(), F.lit("invalid_json"))
         .when(F.is_variant_null("payload"), F.lit(None))
-        .when(~F.regexp_like(text, F.lit(r"^[ \t\n\r]*\{")), F.lit("not_object"))
+        .when(~F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.lit("not_object"))
         .when(F.col("id").isNull(), F.lit("missing_key"))
     )
     outcome = (

@@ -28,6 +28,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer splits
+    than that (a large file written as one row group is one split, and JSON
+    decoding is CPU-bound). A dataset of many files is left as it is."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; the session is pinned to UTC first."""
     ensure_utc(spark)
@@ -35,8 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change log as a batch: every message read from the change topics."""
-    return read_table(spark, data_dir, "change_messages")
+    """The change log as a batch: every message read from the change topics,
+    spread over the cores when the scan alone would not be."""
+    return spread(read_table(spark, data_dir, "change_messages"))
 
 
 def read_latest_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
