@@ -430,6 +430,200 @@ FROM (
 ) WHERE newest > ts_ms
 """
 
+# DuckDB: typed claim events with the 12 conformed attributes.
+CLAIM_EVENTS_TYPED_SQL = f"""
+SELECT id, cdc_op, captured_at, ts_ms, "offset", "partition",
+  json_extract_string(j, '$.member_id') AS member_id,
+  json_extract_string(j, '$.provider_npi') AS provider_npi,
+  CAST(try_strptime(json_extract_string(j, '$.service_date'), '%Y-%m-%d') AS DATE) AS service_date,
+  CAST(try_strptime(json_extract_string(j, '$.discharge_date'), '%Y-%m-%d') AS DATE) AS discharge_date,
+  json_extract_string(j, '$.diagnosis_code') AS diagnosis_code,
+  json_extract_string(j, '$.procedure_code') AS procedure_code,
+  TRY_CAST(json_extract_string(j, '$.billed_amount') AS DECIMAL(18,2)) AS billed_amount,
+  TRY_CAST(json_extract_string(j, '$.allowed_amount') AS DECIMAL(18,2)) AS allowed_amount,
+  TRY_CAST(json_extract_string(j, '$.paid_amount') AS DECIMAL(18,2)) AS paid_amount,
+  json_extract_string(j, '$.claim_status') AS claim_status,
+  json_extract_string(j, '$.claim_type') AS claim_type,
+  json_extract_string(j, '$.plan_id') AS plan_id,
+  row_number() OVER (PARTITION BY id
+    ORDER BY coalesce(ts_ms, -9223372036854775807) DESC, "offset" DESC, "partition" DESC) AS rn
+FROM ({CHANGE_EVENTS_SQL}) WHERE topic = 'cdc.public.claims'
+"""
+
+# DuckDB: the soft-delete merge into conformed_claims with now = 2025-01-01.
+CONFORMED_CLAIMS_MERGE_SQL = f"""
+WITH ev AS ({CLAIM_EVENTS_TYPED_SQL}),
+l AS (SELECT * FROM ev WHERE rn = 1),
+v AS (SELECT * FROM ev WHERE cdc_op <> 'DELETE' QUALIFY row_number() OVER (PARTITION BY id ORDER BY rn) = 1),
+j AS (
+  SELECT t.claim_id AS t_id, l.id AS l_id, v.id AS v_id,
+    t.member_id AS t_member_id, t.provider_npi AS t_provider_npi, t.service_date AS t_service_date,
+    t.discharge_date AS t_discharge_date, t.diagnosis_code AS t_diagnosis_code,
+    t.procedure_code AS t_procedure_code, t.billed_amount AS t_billed_amount,
+    t.allowed_amount AS t_allowed_amount, t.paid_amount AS t_paid_amount, t.claim_status AS t_claim_status,
+    t.claim_type AS t_claim_type, t.plan_id AS t_plan_id, t.cdc_op AS t_cdc_op, t.source_ts AS t_source_ts,
+    t.ingested_at AS t_ingested_at, t._deleted AS t_deleted,
+    v.member_id AS v_member_id, v.provider_npi AS v_provider_npi, v.service_date AS v_service_date,
+    v.discharge_date AS v_discharge_date, v.diagnosis_code AS v_diagnosis_code,
+    v.procedure_code AS v_procedure_code, v.billed_amount AS v_billed_amount,
+    v.allowed_amount AS v_allowed_amount, v.paid_amount AS v_paid_amount, v.claim_status AS v_claim_status,
+    v.claim_type AS v_claim_type, v.plan_id AS v_plan_id,
+    l.cdc_op AS l_cdc_op, l.captured_at AS l_time,
+    t.claim_id IS NOT NULL AND (l.id IS NULL OR (t.source_ts IS NOT NULL
+      AND (l.captured_at IS NULL OR t.source_ts > l.captured_at))) AS keep
+  FROM conformed_claims t FULL OUTER JOIN l ON t.claim_id = l.id LEFT JOIN v ON v.id = l.id
+),
+n AS (
+  SELECT *,
+    CASE WHEN keep OR v_id IS NULL THEN t_member_id ELSE v_member_id END AS member_id,
+    CASE WHEN keep OR v_id IS NULL THEN t_provider_npi ELSE v_provider_npi END AS provider_npi,
+    CASE WHEN keep OR v_id IS NULL THEN t_service_date ELSE v_service_date END AS service_date,
+    CASE WHEN keep OR v_id IS NULL THEN t_discharge_date ELSE v_discharge_date END AS discharge_date,
+    CASE WHEN keep OR v_id IS NULL THEN t_diagnosis_code ELSE v_diagnosis_code END AS diagnosis_code,
+    CASE WHEN keep OR v_id IS NULL THEN t_procedure_code ELSE v_procedure_code END AS procedure_code,
+    CASE WHEN keep OR v_id IS NULL THEN t_billed_amount ELSE v_billed_amount END AS billed_amount,
+    CASE WHEN keep OR v_id IS NULL THEN t_allowed_amount ELSE v_allowed_amount END AS allowed_amount,
+    CASE WHEN keep OR v_id IS NULL THEN t_paid_amount ELSE v_paid_amount END AS paid_amount,
+    CASE WHEN keep OR v_id IS NULL THEN t_claim_status ELSE v_claim_status END AS claim_status,
+    CASE WHEN keep OR v_id IS NULL THEN t_claim_type ELSE v_claim_type END AS claim_type,
+    CASE WHEN keep OR v_id IS NULL THEN t_plan_id ELSE v_plan_id END AS plan_id,
+    CASE WHEN keep THEN t_cdc_op ELSE l_cdc_op END AS cdc_op,
+    CASE WHEN keep THEN t_source_ts ELSE l_time END AS source_ts,
+    CASE WHEN keep THEN t_deleted ELSE l_cdc_op = 'DELETE' END AS _deleted
+  FROM j WHERE t_id IS NOT NULL OR v_id IS NOT NULL
+)
+SELECT coalesce(t_id, l_id) AS claim_id, member_id, provider_npi, service_date, discharge_date, diagnosis_code,
+  procedure_code, billed_amount, allowed_amount, paid_amount, claim_status, claim_type, plan_id, cdc_op, source_ts,
+  CASE WHEN keep THEN t_ingested_at
+       WHEN t_id IS NOT NULL AND member_id IS NOT DISTINCT FROM t_member_id
+         AND provider_npi IS NOT DISTINCT FROM t_provider_npi AND service_date IS NOT DISTINCT FROM t_service_date
+         AND discharge_date IS NOT DISTINCT FROM t_discharge_date
+         AND diagnosis_code IS NOT DISTINCT FROM t_diagnosis_code
+         AND procedure_code IS NOT DISTINCT FROM t_procedure_code
+         AND billed_amount IS NOT DISTINCT FROM t_billed_amount
+         AND allowed_amount IS NOT DISTINCT FROM t_allowed_amount
+         AND paid_amount IS NOT DISTINCT FROM t_paid_amount AND claim_status IS NOT DISTINCT FROM t_claim_status
+         AND claim_type IS NOT DISTINCT FROM t_claim_type AND plan_id IS NOT DISTINCT FROM t_plan_id
+         AND cdc_op IS NOT DISTINCT FROM t_cdc_op AND source_ts IS NOT DISTINCT FROM t_source_ts
+         AND _deleted IS NOT DISTINCT FROM t_deleted THEN t_ingested_at
+       ELSE TIMESTAMP '2025-01-01 00:00:00' END AS ingested_at,
+  _deleted
+FROM n
+"""
+
+# DuckDB: the merge as the warehouse statement reads, with now = 2025-01-01.
+CONFORMED_CLAIMS_MERGE_AS_WRITTEN_SQL = f"""
+WITH l AS (SELECT * FROM ({CLAIM_EVENTS_TYPED_SQL}) WHERE rn = 1)
+SELECT coalesce(t.claim_id, l.id) AS claim_id,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.member_id ELSE t.member_id END AS member_id,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.provider_npi ELSE t.provider_npi END AS provider_npi,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.service_date ELSE t.service_date END AS service_date,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.discharge_date ELSE t.discharge_date END
+    AS discharge_date,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.diagnosis_code ELSE t.diagnosis_code END
+    AS diagnosis_code,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.procedure_code ELSE t.procedure_code END
+    AS procedure_code,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.billed_amount ELSE t.billed_amount END AS billed_amount,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.allowed_amount ELSE t.allowed_amount END
+    AS allowed_amount,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.paid_amount ELSE t.paid_amount END AS paid_amount,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.claim_status ELSE t.claim_status END AS claim_status,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.claim_type ELSE t.claim_type END AS claim_type,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.plan_id ELSE t.plan_id END AS plan_id,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.cdc_op ELSE t.cdc_op END AS cdc_op,
+  CASE WHEN l.id IS NOT NULL AND l.cdc_op <> 'DELETE' THEN l.captured_at ELSE t.source_ts END AS source_ts,
+  CASE WHEN l.id IS NOT NULL THEN TIMESTAMP '2025-01-01 00:00:00' ELSE t.ingested_at END AS ingested_at,
+  CASE WHEN t.claim_id IS NOT NULL AND l.cdc_op = 'DELETE' THEN TRUE
+       WHEN t.claim_id IS NOT NULL THEN t._deleted ELSE FALSE END AS _deleted
+FROM conformed_claims t FULL OUTER JOIN l ON t.claim_id = l.id
+WHERE t.claim_id IS NOT NULL OR l.cdc_op <> 'DELETE'
+"""
+
+# DuckDB: latest claims extract with member and provider attributes.
+CLAIMS_EXTRACT_ENRICHED_SQL = """
+SELECT c.claim_id, c.service_date, c.claim_type, c.claim_status, c.paid_amount, c.member_id,
+  m.state AS member_state, m.gender AS member_gender, c.provider_npi, p.specialty AS provider_specialty,
+  p.network_flag
+FROM (SELECT * FROM claim_extracts WHERE extract_date = (SELECT max(extract_date) FROM claim_extracts)) c
+LEFT JOIN (SELECT * FROM member_extracts WHERE extract_date = (SELECT max(extract_date) FROM member_extracts)) m
+  ON m.member_id = c.member_id
+LEFT JOIN (SELECT * FROM provider_extracts
+           WHERE extract_date = (SELECT max(extract_date) FROM provider_extracts)) p
+  ON p.provider_npi = c.provider_npi
+"""
+
+# DuckDB: approve pending pre-July claims of the latest extract, touching updated_at.
+CLAIM_UPDATE_TOUCH_SQL = """
+SELECT claim_id, member_id, provider_npi, service_date, discharge_date, diagnosis_code, procedure_code,
+  billed_amount, allowed_amount, paid_amount,
+  CASE WHEN hit THEN 'APPROVED' ELSE claim_status END AS claim_status, claim_type, plan_id, created_at,
+  CASE WHEN hit THEN TIMESTAMP '2025-01-01 00:00:00' ELSE updated_at END AS updated_at, extract_date
+FROM (SELECT *, coalesce(claim_status = 'PENDING' AND service_date < DATE '2024-07-01', FALSE) AS hit
+      FROM claim_extracts WHERE extract_date = (SELECT max(extract_date) FROM claim_extracts))
+"""
+
+# DuckDB: earliest extract plus latest-extract claims not yet present.
+SEED_INSERT_IF_ABSENT_SQL = """
+WITH t AS (SELECT * FROM claim_extracts WHERE extract_date = (SELECT min(extract_date) FROM claim_extracts)),
+i AS (SELECT * FROM claim_extracts WHERE extract_date = (SELECT max(extract_date) FROM claim_extracts)
+      QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY updated_at NULLS LAST, created_at NULLS LAST) = 1)
+SELECT * FROM t UNION ALL SELECT * FROM i WHERE claim_id NOT IN (SELECT claim_id FROM t)
+"""
+
+# DuckDB: claims inserted, updated and deleted between the two extracts, by type.
+EXTRACT_CHANGE_COUNTS_SQL = """
+WITH o AS (SELECT * EXCLUDE (extract_date) FROM claim_extracts
+           WHERE extract_date = (SELECT min(extract_date) FROM claim_extracts)),
+n AS (SELECT * EXCLUDE (extract_date) FROM claim_extracts
+      WHERE extract_date = (SELECT max(extract_date) FROM claim_extracts))
+SELECT claim_type, op, count(*) AS claims FROM (
+  SELECT CASE WHEN o.claim_id IS NULL THEN n.claim_type WHEN n.claim_id IS NULL THEN o.claim_type
+              ELSE n.claim_type END AS claim_type,
+    CASE WHEN o.claim_id IS NULL THEN 'c' WHEN n.claim_id IS NULL THEN 'd'
+         WHEN o.member_id IS DISTINCT FROM n.member_id OR o.provider_npi IS DISTINCT FROM n.provider_npi
+           OR o.service_date IS DISTINCT FROM n.service_date OR o.discharge_date IS DISTINCT FROM n.discharge_date
+           OR o.diagnosis_code IS DISTINCT FROM n.diagnosis_code OR o.procedure_code IS DISTINCT FROM n.procedure_code
+           OR o.billed_amount IS DISTINCT FROM n.billed_amount OR o.allowed_amount IS DISTINCT FROM n.allowed_amount
+           OR o.paid_amount IS DISTINCT FROM n.paid_amount OR o.claim_status IS DISTINCT FROM n.claim_status
+           OR o.claim_type IS DISTINCT FROM n.claim_type OR o.plan_id IS DISTINCT FROM n.plan_id
+           OR o.created_at IS DISTINCT FROM n.created_at OR o.updated_at IS DISTINCT FROM n.updated_at THEN 'u'
+    END AS op
+  FROM o FULL OUTER JOIN n ON o.claim_id = n.claim_id
+) WHERE op IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB: conformed claims classified against the earliest extract.
+CONFORMED_EXTRACT_RECONCILIATION_SQL = """
+WITH e AS (SELECT * FROM claim_extracts WHERE extract_date = (SELECT min(extract_date) FROM claim_extracts)),
+d AS (
+  SELECT coalesce(t.claim_id, e.claim_id) AS claim_id, t.claim_id IS NOT NULL AS in_t,
+    e.claim_id IS NOT NULL AS in_e, coalesce(t._deleted, FALSE) AS gone,
+    concat_ws(',',
+      CASE WHEN t.member_id IS DISTINCT FROM e.member_id THEN 'member_id' END,
+      CASE WHEN t.provider_npi IS DISTINCT FROM e.provider_npi THEN 'provider_npi' END,
+      CASE WHEN t.service_date IS DISTINCT FROM e.service_date THEN 'service_date' END,
+      CASE WHEN t.discharge_date IS DISTINCT FROM e.discharge_date THEN 'discharge_date' END,
+      CASE WHEN t.diagnosis_code IS DISTINCT FROM e.diagnosis_code THEN 'diagnosis_code' END,
+      CASE WHEN t.procedure_code IS DISTINCT FROM e.procedure_code THEN 'procedure_code' END,
+      CASE WHEN t.billed_amount IS DISTINCT FROM e.billed_amount THEN 'billed_amount' END,
+      CASE WHEN t.allowed_amount IS DISTINCT FROM e.allowed_amount THEN 'allowed_amount' END,
+      CASE WHEN t.paid_amount IS DISTINCT FROM e.paid_amount THEN 'paid_amount' END,
+      CASE WHEN t.claim_status IS DISTINCT FROM e.claim_status THEN 'claim_status' END,
+      CASE WHEN t.claim_type IS DISTINCT FROM e.claim_type THEN 'claim_type' END,
+      CASE WHEN t.plan_id IS DISTINCT FROM e.plan_id THEN 'plan_id' END) AS diff
+  FROM conformed_claims t FULL OUTER JOIN e ON t.claim_id = e.claim_id
+)
+SELECT claim_id, status, CASE WHEN status = 'mismatch' THEN diff END AS differing FROM (
+  SELECT *, CASE WHEN NOT in_t THEN 'missing_in_target' WHEN in_e AND gone THEN 'deleted_in_target'
+                 WHEN NOT in_e AND gone THEN 'deleted_both' WHEN NOT in_e THEN 'missing_in_source'
+                 WHEN diff <> '' THEN 'mismatch' ELSE 'match' END AS status
+  FROM d)
+"""
+
+# DuckDB: the clustered layout holds exactly the conformed rows.
+CONFORMED_CLUSTERED_LAYOUT_SQL = "SELECT * FROM conformed_claims"
+
 REFERENCE_SQL = {
     "daily_claim_summary": DAILY_CLAIM_SUMMARY_SQL,
     "current_claim_state": CURRENT_CLAIM_STATE_SQL,
@@ -465,4 +659,25 @@ REFERENCE_SQL = {
     "member_version_history": MEMBER_VERSION_HISTORY_SQL,
     "status_transition_counts": STATUS_TRANSITION_COUNTS_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "conformed_claims_merge": CONFORMED_CLAIMS_MERGE_SQL,
+    "conformed_claims_merge_as_written": CONFORMED_CLAIMS_MERGE_AS_WRITTEN_SQL,
+    "claims_extract_enriched": CLAIMS_EXTRACT_ENRICHED_SQL,
+    "claim_update_touch": CLAIM_UPDATE_TOUCH_SQL,
+    "seed_insert_if_absent": SEED_INSERT_IF_ABSENT_SQL,
+    "extract_change_counts": EXTRACT_CHANGE_COUNTS_SQL,
+    "conformed_extract_reconciliation": CONFORMED_EXTRACT_RECONCILIATION_SQL,
+    "conformed_clustered_layout": CONFORMED_CLUSTERED_LAYOUT_SQL,
+}
+
+# Streamed and incremental jobs end at the same rows as their batch forms.
+STREAM_REFERENCE_SQL = {
+    "stream_current_claim_state": CURRENT_CLAIM_STATE_SQL,
+    "stream_member_state": MEMBER_CURRENT_STATE_SQL,
+    "stream_provider_state": PROVIDER_CURRENT_STATE_SQL,
+    "stream_late_events": LATEST_CHANGE_PER_KEY_SQL,
+    "stream_daily_summary": DAILY_CLAIM_SUMMARY_SQL,
+    "stream_conformed_merge": CONFORMED_CLAIMS_MERGE_SQL,
+    "stream_capture_lag_monitor": CAPTURE_LAG_DAILY_SQL,
+    "stream_reject_sink": REJECT_BAD_MESSAGES_SQL,
+    "incremental_batches_state": CURRENT_CLAIM_STATE_SQL,
 }
