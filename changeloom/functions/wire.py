@@ -7,6 +7,8 @@ text of the big-endian two's-complement unscaled integer.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,13 +27,18 @@ def base64_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Base64 big-endian two's-complement unscaled integer -> ``decimal(p,s)``.
 
     The bytes are read as an unsigned integer through their hex form; when the
-    top bit is set, ``256 ** length`` is subtracted to restore the sign. Up to
-    15 bytes are exact in ``decimal(38,0)``, which covers ``decimal(18,s)``.
+    top bit is set, ``256 ** length`` (an exact decimal literal) is subtracted
+    to restore the sign. Up to 8 bytes are decoded, which covers every
+    ``decimal(18,s)`` value; longer inputs give NULL.
     """
     raw = F.unbase64(text)
     n_bytes = F.octet_length(raw)
     unsigned = F.conv(F.hex(raw), 16, 10).cast("decimal(38,0)")
     negative = F.substring(F.hex(raw), 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    span = F.pow(F.lit(256), n_bytes).cast("decimal(38,0)")
+    span = None
+    for n in range(1, 9):
+        value = F.lit(decimal.Decimal(256 ** n)).cast("decimal(38,0)")
+        span = F.when(n_bytes == n, value) if span is None else span.when(n_bytes == n, value)
     unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
-    return F.when(n_bytes > 0, (unscaled / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})"))
+    return F.when((n_bytes > 0) & (n_bytes <= 8),
+                  (unscaled / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})"))

@@ -51,10 +51,13 @@ def wire_type_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed current claims straight from envelopes: the newest envelope per
-    claim by source time then log position, decoded from wire types."""
+    claim by source time then log position, decoded from wire types.
+    Envelopes whose image carries no claim id cannot be keyed and are left
+    out."""
     env = include_captured(read_table(spark, data_dir, "claim_envelopes"))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    env = env.withColumn("image", image).withColumn("claim_id", F.col("image.claim_id"))
+    env = (env.withColumn("image", image).withColumn("claim_id", F.col("image.claim_id"))
+           .filter(F.col("claim_id").isNotNull()))
     typed = decode_wire_types(F.col("image"), ("member_id", "provider_npi", "service_date", "billed_amount",
                                                "paid_amount", "claim_status", "claim_type"))
     latest = latest_per_key(env, ["claim_id"], [F.col("source.ts_ms"), F.col("source.lsn")],
