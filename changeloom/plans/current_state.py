@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.cdc import source_time
 from changeloom.functions.payload import has_field, payload_text
 from changeloom.operators.analytics import denied_count, rate_pct
-from changeloom.operators.conform import active, current_state, typed_field
+from changeloom.operators.conform import active, current_state, typed_field, with_deleted_flag
 from changeloom.operators.decode import change_events, distinct_messages, event_order
 from changeloom.operators.latest import latest_per_key
 from changeloom.operators.specs import CLAIMS, MEMBERS, PROVIDERS
@@ -138,25 +138,45 @@ def _live(df: DataFrame) -> DataFrame:
     return active(df)
 
 
+def current_states(spark: SparkSession, data_dir: str, specs=(CLAIMS, MEMBERS, PROVIDERS)) -> dict:
+    """Current state of several captured tables as filters of one keyed
+    aggregate over (topic, key). The optimizer pushes each table's topic
+    filter below the aggregate into the Parquet scan, so every table reads
+    only its own topic's messages."""
+    kinds = {}
+    for spec in specs:
+        kinds.update(dict(spec.typed))
+    events = change_events(read_change_messages(spark, data_dir), specs)
+    typed = [typed_field(F.col("payload"), n, k).alias(n) for n, k in kinds.items()]
+    latest = latest_per_key(events, ["topic", "id"], event_order(), typed + ["cdc_op", "captured_at"])
+    out = {}
+    for spec in specs:
+        cols = [c for c, _ in spec.typed]
+        table = latest.filter(F.col("topic") == spec.topic).select(F.col("id").alias(spec.key), *cols,
+                                                                    "cdc_op", "captured_at")
+        out[spec.name] = with_deleted_flag(table)
+    return out
+
+
 def claims_enriched_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live claims with their live member's state and plan and their live
     provider's specialty and network flag."""
-    claims = live_claims(spark, data_dir)
-    members = _live(member_current_state(spark, data_dir)).select(
+    states = current_states(spark, data_dir)
+    members = _live(states["members"]).select(
         "member_id", F.col("state").alias("member_state"), F.col("plan_id").alias("member_plan_id"))
-    providers = _live(provider_current_state(spark, data_dir)).select(
+    providers = _live(states["providers"]).select(
         "provider_npi", F.col("specialty").alias("provider_specialty"),
         F.col("network_flag").alias("provider_network_flag"))
-    out = claims.join(members, "member_id", "left").join(providers, "provider_npi", "left")
+    out = _live(states["claims"]).join(members, "member_id", "left").join(providers, "provider_npi", "left")
     return out.select("claim_id", "member_id", "provider_npi", "service_date", "claim_status", "paid_amount",
                       "member_state", "member_plan_id", "provider_specialty", "provider_network_flag")
 
 
 def claims_by_member_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live claims, paid totals and denials by the member's current state."""
-    claims = live_claims(spark, data_dir)
-    members = _live(member_current_state(spark, data_dir)).select("member_id", F.col("state").alias("member_state"))
-    return (claims.join(members, "member_id", "left")
+    states = current_states(spark, data_dir, (CLAIMS, MEMBERS))
+    members = _live(states["members"]).select("member_id", F.col("state").alias("member_state"))
+    return (_live(states["claims"]).join(members, "member_id", "left")
             .groupBy("member_state")
             .agg(F.count(F.lit(1)).alias("total_claims"), F.sum("paid_amount").alias("total_paid"),
                  denied_count().alias("denied_count")))
@@ -164,9 +184,9 @@ def claims_by_member_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_network_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live claims, paid totals and denials by the provider's network flag."""
-    claims = live_claims(spark, data_dir)
-    providers = _live(provider_current_state(spark, data_dir)).select("provider_npi", "network_flag")
-    return (claims.join(providers, "provider_npi", "left")
+    states = current_states(spark, data_dir, (CLAIMS, PROVIDERS))
+    providers = _live(states["providers"]).select("provider_npi", "network_flag")
+    return (_live(states["claims"]).join(providers, "provider_npi", "left")
             .groupBy("network_flag")
             .agg(F.count(F.lit(1)).alias("total_claims"), F.sum("paid_amount").alias("total_paid"),
                  denied_count().alias("denied_count")))
@@ -174,9 +194,9 @@ def provider_network_paid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_specialty_denials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denial rate of live claims by the provider's current specialty."""
-    claims = live_claims(spark, data_dir)
-    providers = _live(provider_current_state(spark, data_dir)).select("provider_npi", "specialty")
-    return (claims.join(providers, "provider_npi", "left")
+    states = current_states(spark, data_dir, (CLAIMS, PROVIDERS))
+    providers = _live(states["providers"]).select("provider_npi", "specialty")
+    return (_live(states["claims"]).join(providers, "provider_npi", "left")
             .groupBy("specialty")
             .agg(F.count(F.lit(1)).alias("total_claims"), denied_count().alias("denied_count"))
             .withColumn("denial_rate_pct", rate_pct(F.col("denied_count"), F.col("total_claims"))))
@@ -184,9 +204,10 @@ def provider_specialty_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_claim_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live claims whose member or provider id matches no live row."""
-    claims = live_claims(spark, data_dir)
-    members = _live(member_current_state(spark, data_dir)).select("member_id")
-    providers = _live(provider_current_state(spark, data_dir)).select("provider_npi")
+    states = current_states(spark, data_dir)
+    claims = _live(states["claims"])
+    members = _live(states["members"]).select("member_id")
+    providers = _live(states["providers"]).select("provider_npi")
     no_member = (claims.filter(F.col("member_id").isNotNull()).join(members, "member_id", "left_anti")
                  .select("claim_id", F.lit("member_id").alias("column"), F.col("member_id").alias("value")))
     no_provider = (claims.filter(F.col("provider_npi").isNotNull()).join(providers, "provider_npi", "left_anti")
