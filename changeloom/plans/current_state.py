@@ -115,9 +115,9 @@ def deleted_claims_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reinserted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims with a non-delete event after some delete, with their delete
-    count, last delete time and whether they are live now. One aggregate:
-    the earliest delete, the newest delete, the newest non-delete, the newest
-    event overall, all compared in source-time order."""
+    count, last delete time and whether they are live now. One aggregate per
+    claim, combined map-side: the earliest delete, the newest delete and the
+    newest non-delete, compared in source-time order."""
     ev = distinct_messages(_events(spark, data_dir, [CLAIMS])
                            .select("topic", "partition", "offset", "id", "cdc_op", "ts_ms"))
     is_delete = F.col("cdc_op") == "DELETE"
