@@ -30,8 +30,10 @@ SAMPLE = 3000
 #: A word must have this many contexts in toxic text, and this many times its
 #: share of contexts in ordinary text.
 MIN_CONTEXTS, MIN_RATIO = 8, 30
-#: Dictionary sizes (in toxic words) that calibration chooses from.
-SIZES = (16, 32, 64, 128, 256, 512)
+#: Words of ordinary and of toxic text in the dictionaries; calibration chooses.
+ORDINARY_SIZES, TOXIC_SIZES = (32, 128, 512), (64, 512)
+#: Added to a window's length, so that a very short one needs more than a chance match.
+MARGIN = 3
 LEVEL = 6
 KNOWN_WINDOWS = 500_000
 
@@ -62,7 +64,7 @@ class WindowDistance(dict):
             self.clear()
         framed = _FRAME + b" " + window + b" " + _FRAME
         plain, toxic = (len(c.compress(framed)) for c in self.compressors)
-        share = (plain - toxic) / (len(window) + 2)
+        share = (plain - toxic) / (len(window) + MARGIN)
         if len(window) < 64:
             self[window] = share
         return share
@@ -113,7 +115,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; other rows are ignored).
     Three quarters of the sample fill the dictionaries. The rest decides how many
-    toxic words to use and the threshold, by the most correct answers. Without
+    words each holds and the threshold, by the most correct answers. Without
     any recurring toxic word, no text reaches the threshold.
     """
     known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
@@ -129,13 +131,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     n_toxic, n_ordinary = contexts.agg(F.sum("toxic"), F.sum("ordinary")).first()
     ratio = F.col("toxic") * float(n_ordinary or 1) / ((F.col("ordinary") + 0.5) * float(n_toxic or 1))
     toxic = [r[0].encode() for r in contexts.filter((F.col("toxic") >= MIN_CONTEXTS) & (ratio > MIN_RATIO))
-             .orderBy((F.col("toxic") * F.log(ratio)).desc(), "word").select("word").limit(SIZES[-1]).collect()]
+             .orderBy((F.col("toxic") * F.log(ratio)).desc(), "word").select("word").limit(TOXIC_SIZES[-1]).collect()]
     ordinary = [r[0].encode() for r in contexts.filter(ratio < 2)
-                .orderBy(F.desc("ordinary"), "word").select("word").limit(SIZES[-1]).collect()]
+                .orderBy(F.desc("ordinary"), "word").select("word").limit(ORDINARY_SIZES[-1]).collect()]
     contexts.unpersist()
-    options = [toxic[:n] for n in SIZES if n < len(toxic)] + [toxic]
+    sizes = [n for n in TOXIC_SIZES if n < len(toxic)] + [len(toxic)]
+    options = [(ordinary[:n], toxic[:m]) for n in ORDINARY_SIZES for m in sizes]
     tested = (texts.filter(part == 0).mapInArrow(
-        lambda batches: _shares([WindowDistance(ordinary, o) for o in options])(batches),
+        lambda batches: _shares([WindowDistance(*o) for o in options])(batches),
         "toxic int, shares array<double>").select("toxic", F.posexplode("shares").alias("option", "share"))
         .groupBy("option", "share").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect())
     best = (-1, 0, 1.0)
@@ -147,7 +150,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
             right += 2 * r["toxic"] - r["n"]
             above = r["share"]
         best = max(best, (right, -i, above / 2))
-    return ToxicityModel(ordinary, options[-best[1]], best[2])
+    return ToxicityModel(*options[-best[1]], best[2])
 
 
 def _scored(model: ToxicityModel) -> Callable:
