@@ -90,7 +90,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens with balanced cost."""
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"),
-                                    _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+                                    _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -12,61 +12,41 @@ groups and hands what is left over to its next group. Nothing is shuffled.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from changeloom.llm.texts import byte_texts
 
 LENGTH = 2048
-#: Tokens packed together, and encoded words that a worker remembers.
+#: Tokens packed together.
 GROUP_TOKENS = 1 << 20
-KNOWN_WORDS = 500_000
 #: Attention costs as much as the linear layers at this many tokens.
 EVEN_COST_AT = 4096
 
-#: A space between two characters that are not white space always starts a new
-#: pre-token of a byte-level BPE, so texts can be encoded in pieces cut there.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+#: How a byte-level BPE splits text before merging: contractions, words, numbers,
+#: signs and white space.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
-class WordEncoder(dict):
-    """Encodes texts with a byte-level BPE tokenizer file to little-endian 32-bit
-    ids, remembering each word's ids."""
 
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-
-    def encode(self, text: str) -> bytes:
-        words = _CUT.split(text)
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) > KNOWN_WORDS:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
-
-
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """The worker's encoder for a tokenizer file, loaded once."""
-    if path not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a rank file (base 64 token and rank per line), loaded
+    once per worker. Strings that name special tokens are ordinary text."""
+    if path not in _ENCODINGS:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        _ENCODINGS[path] = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
+                                             special_tokens={})
+    return _ENCODINGS[path]
 
 
 def pack(lengths: list[int], size: int = LENGTH, last: bool = True) -> tuple[list[tuple[int, int, int, int]], int]:
@@ -115,7 +95,7 @@ def _packed(path: str, end_id: int, size: int) -> Callable:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        encode = encoding(path).encode_to_numpy
         sequence = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int, int, bytes, int]] = []  # document, start, ids, the document's tokens
         tokens = 0
@@ -143,7 +123,7 @@ def _packed(path: str, end_id: int, size: int) -> Callable:
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), byte_texts(batch["text"])):
-                ids = encode(text.decode()) + end
+                ids = encode(text.decode()).astype("<u4").tobytes() + end
                 waiting.append((doc_id, 0, ids, len(ids) // 4))
                 tokens += len(ids) // 4
                 if tokens >= GROUP_TOKENS:
@@ -152,15 +132,15 @@ def _packed(path: str, end_id: int, size: int) -> Callable:
     return run
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 1, size: int = LENGTH) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks_file: str, end_id: int = 1, size: int = LENGTH) -> DataFrame:
     """Pack all documents; one row per placed piece.
 
-    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A
-    document is its text's ids and ``end_id``; null counts as an empty text.
+    ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. The
+    rank file must be readable under the same path by every task. A document is its text's ids and ``end_id``; null counts as an empty text.
     Returns ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id``
     and ``offset`` in the sequence. Repeated rows are packed each for itself.
     """
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _packed(tokenizer_file, end_id, size),
+        _packed(ranks_file, end_id, size),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
