@@ -42,7 +42,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All remaining tokens in sequences of fixed length; one row per piece."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
