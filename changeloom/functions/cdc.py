@@ -34,8 +34,18 @@ def staging_table_name(topic: Column, prefix: str = STAGING_PREFIX) -> Column:
     return F.concat(F.lit(prefix), F.upper(F.substring_index(topic, ".", -1)))
 
 
+# First and last epoch millisecond of the years 1 to 9999, the timestamp range.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def valid_epoch_ms(epoch_ms: Column) -> Column:
+    """Epoch milliseconds, NULL outside the years that timestamps can hold."""
+    return F.when(epoch_ms.between(FIRST_MS, LAST_MS), epoch_ms)
+
+
 def source_time(epoch_ms: Column) -> Column:
-    """Epoch milliseconds (UTC) as a ``timestamp_ntz``."""
+    """Epoch milliseconds (UTC) as a ``timestamp_ntz``; NULL outside its range."""
+    epoch_ms = valid_epoch_ms(epoch_ms)
     return F.timestamp_add("MILLISECOND", epoch_ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 

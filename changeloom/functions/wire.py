@@ -7,8 +7,6 @@ text of the big-endian two's-complement unscaled integer.
 
 from __future__ import annotations
 
-import decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,19 +24,16 @@ def epoch_micros_to_timestamp(micros: Column) -> Column:
 def base64_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Base64 big-endian two's-complement unscaled integer -> ``decimal(p,s)``.
 
-    The bytes are read as an unsigned integer through their hex form; when the
-    top bit is set, ``256 ** length`` (an exact decimal literal) is subtracted
-    to restore the sign. Up to 8 bytes are decoded, which covers every
-    ``decimal(18,s)`` value; longer inputs give NULL.
+    Encodings of any length are read: the last eight bytes hold the value, and
+    all bytes before them must only extend its sign. Values beyond 64 bits do not
+    fit ``decimal(18,s)`` and give NULL, as does an empty encoding.
     """
-    raw = F.unbase64(text)
-    n_bytes = F.octet_length(raw)
-    unsigned = F.conv(F.hex(raw), 16, 10).cast("decimal(38,0)")
-    negative = F.substring(F.hex(raw), 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    span = None
-    for n in range(1, 9):
-        value = F.lit(decimal.Decimal(256 ** n)).cast("decimal(38,0)")
-        span = F.when(n_bytes == n, value) if span is None else span.when(n_bytes == n, value)
-    unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
-    return F.when((n_bytes > 0) & (n_bytes <= 8),
-                  (unscaled / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})"))
+    digits = F.hex(F.unbase64(text))
+    sign = F.when(F.substring(digits, 1, 1) >= "8", F.lit("F")).otherwise(F.lit("0"))
+    padded = F.concat(F.repeat(sign, F.lit(16)), digits)
+    low = F.right(padded, F.lit(16))
+    extends = (F.ltrim(F.substring(padded, F.lit(1), F.length(padded) - 16), sign) == "") & (
+        (F.substring(low, 1, 1) >= "8") == (sign == "F"))
+    unscaled = F.conv(low, 16, -10).cast("decimal(38,0)")
+    return F.when((F.length(digits) > 0) & extends,
+                  (unscaled / F.lit(10 ** scale)).try_cast(f"decimal({precision},{scale})"))

@@ -18,17 +18,19 @@ VARIANT that later projections read field by field.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.cdc import normalize_op, source_time, staging_table_name
+from changeloom.functions.cdc import normalize_op, source_time, staging_table_name, valid_epoch_ms
 from changeloom.functions.payload import payload_long, payload_string_strict, payload_text
 from changeloom.operators.specs import CAPTURED, TableSpec
 
 MESSAGE_ID = ("topic", "partition", "offset")
 LONG_MIN = -(2 ** 63)
+_END = uuid.uuid4().hex
 
 
 def include_tables(messages: DataFrame, specs: Sequence[TableSpec] = CAPTURED) -> DataFrame:
@@ -50,6 +52,18 @@ def parse_once(parsed: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, parsed)
 
 
+def parse_strict(text: Column) -> Column:
+    """JSON text as a VARIANT; NULL unless the text is exactly one JSON value.
+
+    The parser stops at the end of the first value, so the text is parsed as a
+    member of an object: anything after its value then breaks the object, or adds
+    a member to it. The second member's name differs per session and cannot be
+    repeated by a payload on purpose."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(f',"{_END}":0}}')))
+    members = F.size(wrapped.cast("map<string,variant>"))
+    return F.when(members == 2, F.variant_get(wrapped, "$.v", "variant"))
+
+
 def _key_of(payload: Column, specs: Sequence[TableSpec]) -> Column:
     expr = None
     for spec in specs:
@@ -67,7 +81,7 @@ def classify_messages(messages: DataFrame, specs: Sequence[TableSpec] = CAPTURED
     df = include_tables(messages, specs).select(
         "*",
         staging_table_name(F.col("topic")).alias("staging_table"),
-        parse_once(F.when(utf8, F.try_parse_json(text))).alias("payload"),
+        parse_once(F.when(utf8, parse_strict(text))).alias("payload"),
     )
     df = df.withColumn("id", _key_of(F.col("payload"), specs))
     empty = F.col("value").isNull() | (F.octet_length("value") == 0)
@@ -89,11 +103,11 @@ def classify_messages(messages: DataFrame, specs: Sequence[TableSpec] = CAPTURED
 
 def with_event_columns(staged: DataFrame) -> DataFrame:
     """Lift change metadata out of a staged payload: ``cdc_op`` (normalized),
-    ``ts_ms`` (integer ``__source_ts_ms`` or NULL), ``captured_at``."""
+    ``ts_ms`` (integer ``__source_ts_ms`` within the timestamp range, or NULL), ``captured_at``."""
     p = F.col("payload")
     return (
         staged.withColumn("cdc_op", normalize_op(payload_text(p, "__op"), payload_text(p, "__deleted")))
-        .withColumn("ts_ms", payload_long(p, "__source_ts_ms"))
+        .withColumn("ts_ms", valid_epoch_ms(payload_long(p, "__source_ts_ms")))
         .withColumn("captured_at", source_time(F.col("ts_ms")))
     )
 

@@ -28,13 +28,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return (df.groupBy(*keys)
               .agg(F.max_by(values, ordering).alias("_latest"))
               .select(*keys, "_latest.*"))
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                     columns: Sequence[str | Column]) -> DataFrame:
-    """Mirror of :func:`latest_per_key`: the row with the least ``order``."""
-    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order)])
-    values = F.struct(*_as_columns(columns))
-    return (df.groupBy(*keys)
-              .agg(F.min_by(values, ordering).alias("_earliest"))
-              .select(*keys, "_earliest.*"))

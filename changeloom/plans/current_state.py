@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.cdc import source_time
 from changeloom.functions.payload import has_field, payload_text
-from changeloom.operators.analytics import denied_count, rate_pct
+from changeloom.operators.analytics import approx_distinct, denied_count, rate_pct
 from changeloom.operators.conform import active, current_state, typed_field, with_deleted_flag
 from changeloom.operators.decode import change_events, distinct_messages, event_order
 from changeloom.operators.latest import latest_per_key
 from changeloom.operators.specs import CLAIMS, MEMBERS, PROVIDERS
 from changeloom.plans.claims_reports import current_claims, live_claims
 from changeloom.sources.tables import read_change_messages
-from changeloom.plans.monitoring import DISTINCT_RSD, PERCENTILE_ACCURACY
+from changeloom.plans.monitoring import PERCENTILE_ACCURACY
 
 CLAIM_STATE_COLUMNS = ("claim_id", "member_id", "provider_npi", "service_date", "billed_amount", "paid_amount",
                        "claim_status", "claim_type", "cdc_op", "captured_at", "_deleted")
@@ -139,22 +139,16 @@ def _live(df: DataFrame) -> DataFrame:
 
 
 def current_states(spark: SparkSession, data_dir: str, specs=(CLAIMS, MEMBERS, PROVIDERS)) -> dict:
-    """Current state of several captured tables as filters of one keyed
-    aggregate over (topic, key). The optimizer pushes each table's topic
-    filter below the aggregate into the Parquet scan, so every table reads
-    only its own topic's messages."""
-    kinds = {}
-    for spec in specs:
-        kinds.update(dict(spec.typed))
-    events = change_events(read_change_messages(spark, data_dir), specs)
-    typed = [typed_field(F.col("payload"), n, k).alias(n) for n, k in kinds.items()]
-    latest = latest_per_key(events, ["topic", "id"], event_order(), typed + ["cdc_op", "captured_at"])
+    """Current state of several captured tables, each from its own topic's
+    messages only. The state is grouped by (topic, key), not by key alone: a join
+    on the key then shuffles it anew, and adaptive execution may split a key that
+    many rows refer to."""
     out = {}
     for spec in specs:
-        cols = [c for c, _ in spec.typed]
-        table = latest.filter(F.col("topic") == spec.topic).select(F.col("id").alias(spec.key), *cols,
-                                                                    "cdc_op", "captured_at")
-        out[spec.name] = with_deleted_flag(table)
+        events = change_events(read_change_messages(spark, data_dir), [spec])
+        typed = [typed_field(F.col("payload"), n, k).alias(n) for n, k in spec.typed]
+        latest = latest_per_key(events, ["topic", "id"], event_order(), typed + ["cdc_op", "captured_at"])
+        out[spec.name] = with_deleted_flag(latest.drop("topic").withColumnRenamed("id", spec.key))
     return out
 
 
@@ -220,7 +214,7 @@ def approx_distinct_members_per_provider(spark: SparkSession, data_dir: str) ->
     claims = live_claims(spark, data_dir).filter(F.col("provider_npi").isNotNull() & F.col("member_id").isNotNull())
     return (claims.groupBy("provider_npi")
             .agg(F.count(F.lit(1)).alias("claims"),
-                 F.approx_count_distinct("member_id", DISTINCT_RSD).cast("double").alias("approx_members")))
+                 approx_distinct("member_id").alias("approx_members")))
 
 
 def billed_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

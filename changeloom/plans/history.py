@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.cdc import source_time
-from changeloom.functions.payload import payload_decimal, payload_text
+from changeloom.functions.payload import payload_decimal, payload_string_strict, payload_text
 from changeloom.operators.decode import LONG_MIN, change_events, distinct_messages
 from changeloom.operators.sequence import keyed_sequence
 from changeloom.operators.specs import CLAIMS, MEMBERS
-from changeloom.sources.tables import read_change_messages
+from changeloom.sources.tables import read_change_messages, read_table
 
 
 def _events(spark, data_dir, spec):
@@ -79,3 +79,33 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        source_time(F.col("ts_ms")).alias("source_ts"),
                        source_time(F.col("_max_before")).alias("newest_before"),
                        (F.col("_max_before") - F.col("ts_ms")).alias("behind_ms"))
+
+
+def claim_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a claim's first event to its first approval or denial, per claim
+    type and month of the first event. Deletes and untimed events do not count."""
+    p = F.col("payload")
+    ev = _events(spark, data_dir, CLAIMS).filter((F.col("cdc_op") != "DELETE") & F.col("ts_ms").isNotNull())
+    order = F.struct("ts_ms", "offset", "partition")
+    decided = payload_text(p, "claim_status").isin("APPROVED", "DENIED")
+    claims = ev.groupBy("id").agg(
+        F.min_by(F.struct(payload_text(p, "claim_type").alias("claim_type"), "captured_at", "ts_ms"), order).alias("f"),
+        F.min(F.when(decided, F.col("ts_ms"))).alias("decided_ms"))
+    days = (F.col("decided_ms") - F.col("f.ts_ms")) / F.lit(86_400_000.0)
+    return (claims.select("f.claim_type", F.trunc("f.captured_at", "month").alias("month"), days.alias("days"))
+            .groupBy("claim_type", "month")
+            .agg(F.count(F.lit(1)).alias("claims"), F.count("days").alias("decided_claims"),
+                 F.avg("days").alias("avg_days"), F.median("days").alias("median_days")))
+
+
+def member_plan_changes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who switched plan, and their switches, per month. Events without a
+    plan and deletes are passed over."""
+    messages = read_table(spark, data_dir, "member_change_log")
+    ev = change_events(messages, [MEMBERS]).filter((F.col("cdc_op") != "DELETE") & F.col("ts_ms").isNotNull())
+    ev = distinct_messages(ev.select("topic", "partition", "offset", "id", "ts_ms", "captured_at",
+                                     payload_string_strict(F.col("payload"), "plan_id").alias("plan_id")))
+    seq = keyed_sequence(ev.filter("plan_id is not null"), "id", _source_order(), neighbours=["plan_id"])
+    return (seq.filter(F.col("plan_id") != F.col("_prev.plan_id"))
+            .groupBy(F.trunc("captured_at", "month").alias("month"))
+            .agg(F.count_distinct("id").alias("members"), F.count(F.lit(1)).alias("switches")))

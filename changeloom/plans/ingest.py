@@ -10,16 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.operators.decode import change_events, classify_messages, distinct_messages, event_order
+from changeloom.operators.decode import change_events, classify_messages, distinct_messages, event_order, include_tables
 from changeloom.operators.latest import latest_per_key
-from changeloom.operators.staging import batch_counts, reject_rows, staging_rows
+from changeloom.operators.staging import batch_counts, reject_rows
+from changeloom.session import new_work_dir
 from changeloom.sources.tables import read_change_messages
+from changeloom.streaming.ingest import read_staging, write_outcomes
 
 
-def ingest_changes_to_staging(spark: SparkSession, data_dir: str, consumed_at=None) -> DataFrame:
-    """One staging row per good message of the captured topics, routed by
-    topic, with the payload re-serialised as ``data``."""
-    return staging_rows(read_change_messages(spark, data_dir), consumed_at=consumed_at)
+def ingest_changes_to_staging(spark: SparkSession, data_dir: str, consumed_at=None, output: str | None = None
+                              ) -> DataFrame:
+    """Ingest the whole change log as one batch and return its staging rows.
+
+    Good messages go to one staging table per source table, with the payload
+    re-serialised as ``data``; bad ones to ``rejects``, counts per table and outcome
+    to ``counts``. The greatest offset per topic and partition is written to
+    ``progress`` last, so a run that stopped early has none and is run again."""
+    root = output or new_work_dir(spark, "ingest")
+    messages = distinct_messages(include_tables(read_change_messages(spark, data_dir)))
+    write_outcomes(classify_messages(messages), f"{root}/staging", f"{root}/rejects", f"{root}/counts", 0, consumed_at)
+    (messages.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+     .write.mode("overwrite").parquet(f"{root}/progress"))
+    return read_staging(spark, f"{root}/staging")
 
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +51,3 @@ def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(events, ["staging_table", "id"], event_order(),
                           ["cdc_op", "captured_at", F.col("partition").alias("_partition"),
                            F.col("offset").alias("_offset")])
-
-
-def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct captured-topic messages with their outcome and reason."""
-    return distinct_messages(classify_messages(read_change_messages(spark, data_dir)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.cdc import epoch_ms_of, source_time
+from changeloom.operators.analytics import approx_distinct
 from changeloom.operators.decode import (
     change_events,
     classify_messages,
@@ -22,8 +23,6 @@ from changeloom.operators.decode import (
 from changeloom.operators.specs import CAPTURED, CLAIMS
 from changeloom.sources.tables import read_change_messages
 
-# Relative standard deviation for sketches whose answer must stay within 5%.
-DISTINCT_RSD = 0.01
 # Rank accuracy for approximate percentiles (relative rank error about 1/accuracy).
 PERCENTILE_ACCURACY = 10000
 
@@ -68,10 +67,10 @@ def capture_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def distinct_claims_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct claims changed per source day (HyperLogLog++)."""
+    """Approximate distinct claims changed per source day (HyperLogLog sketch)."""
     ev = _events(spark, data_dir, [CLAIMS]).filter(F.col("ts_ms").isNotNull())
     return (ev.groupBy(F.to_date("captured_at").alias("day"))
-              .agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("approx_claims")))
+              .agg(approx_distinct("id").alias("approx_claims")))
 
 
 def hot_keys_top(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -8,7 +8,6 @@ folder and record it in the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,6 +21,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Streaming state on each executor's disk instead of in its heap.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def build_session(master: str | None = None, app_name: str = "changeloom",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -44,11 +47,18 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ensure_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB: it grows with the
+    keys and message ids seen, and must not be bounded by executor memory."""
+    spark.conf.set(*STATE_STORE)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    a local temporary folder is used, and registered, only when neither is set.
+    a local temporary folder is used, and registered, only when neither is set and
+    the session runs in one process. A cluster needs a folder that all can reach.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = None
@@ -59,6 +69,8 @@ def work_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is None or not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="changeloom-")
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)
@@ -66,8 +78,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder below :func:`work_root` for one run."""
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, unique path below :func:`work_root` for one run; writers create it."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
