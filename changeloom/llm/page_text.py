@@ -28,6 +28,8 @@ from changeloom.llm.texts import byte_texts
 #: A subtree is a template if it is on at least this many pages of a host and on
 #: at least this share of them.
 MIN_PAGES, MIN_SHARE = 10, 0.05
+#: Parts that each host's pages are dealt into, so that a large host fills many tasks.
+HOST_PARTS = 64
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED = frozenset("head nav header footer aside form script style noscript template button select textarea "
@@ -176,5 +178,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.col("html"), host.alias("host"))
     found = site_templates(rows.select("host", "html"), min_pages, min_share)
-    return rows.join(found, "host", "left").select("page_id", "url", "html", "templates").mapInArrow(
+    found = found.withColumn("part", F.explode(F.expr(f"sequence(0, {HOST_PARTS - 1})")))
+    rows = rows.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
+    return rows.join(found, ["host", "part"], "left").select("page_id", "url", "html", "templates").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long")
