@@ -30,7 +30,7 @@ def ingest_changes_to_staging(spark: SparkSession, data_dir: str, consumed_at=No
     messages = distinct_messages(include_tables(read_change_messages(spark, data_dir)))
     write_outcomes(classify_messages(messages), f"{root}/staging", f"{root}/rejects", f"{root}/counts", 0, consumed_at)
     (messages.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-     .write.mode("overwrite").parquet(f"{root}/progress"))
+     .write.parquet(f"{root}/progress"))
     return read_staging(spark, f"{root}/staging")
 
 

@@ -71,6 +71,8 @@ def test_restamp_keeps_fields_and_sets_op(spark):
     out = df.select(restamp_payload(F.parse_json("s"), F.lit("INSERT"), F.lit("2024-01-01T00:00:00+00:00"))).first()[0]
     assert json.loads(out) == {"claim_id": "C1", "__op": "INSERT", "x": None, "n": 1.5,
                                "__consumed_at": "2024-01-01T00:00:00+00:00"}
+    stamped = spark.createDataFrame([(out,)], "s string").select(restamp_payload(F.parse_json("s"), F.lit("UPDATE")))
+    assert json.loads(stamped.first()[0]) == json.loads(out) | {"__op": "UPDATE"}
 
 
 def _fold(events):
@@ -100,6 +102,9 @@ def test_arrival_order_upsert_equals_sequential_fold(spark, seed):
     got = apply_in_arrival_order(df, "id", [F.col("seq")]).collect()
     want = _fold([(k, o, t, d) for k, o, t, d, _ in sorted(events, key=lambda e: e[4])])
     assert {r.id: (r.cdc_op, r.captured_at, r.data) for r in got} == want
+    first = apply_in_arrival_order(df.filter("seq < 280"), "id", [F.col("seq")])
+    got = apply_in_arrival_order(df.filter("seq >= 280"), "id", [F.col("seq")], target=first).collect()
+    assert {r.id: (r.cdc_op, r.captured_at, r.data) for r in got} == want
 
 
 def test_diff_then_apply_gives_new(spark):
