@@ -72,7 +72,7 @@ def snapshot_events(rows: DataFrame, key: str, topic: str, source_ts_ms: Column,
                     pipeline: str = DEFAULT_PIPELINE, exclude: Sequence[str] = ("extract_date",),
                     partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Every row of a table version as a snapshot (``r``) message:
-    ``(topic, partition, id, payload)`` where the payload holds every column
+    ``(topic, partition, key_json, payload)`` where the payload holds every column
     (minus ``exclude``) plus ``pipeline``, ``__op``, ``__source_ts_ms`` and
     ``__deleted = 'false'``."""
     cols = [c for c in rows.columns if c not in exclude]
@@ -81,7 +81,7 @@ def snapshot_events(rows: DataFrame, key: str, topic: str, source_ts_ms: Column,
         source_ts_ms.cast("long").alias("__source_ts_ms"), F.lit("false").alias("__deleted")])
     return rows.select(F.lit(topic).alias("topic"),
                        key_partition(F.lit(topic), F.col(key), partitions).alias("partition"),
-                       F.col(key).alias("id"), payload.alias("payload"))
+                       row_json([F.col(key)]).alias("key_json"), payload.alias("payload"))
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -156,11 +156,17 @@ def encode_changes(flat: DataFrame, key: str, topic: str, partitions: int = TOPI
 
 
 def as_messages(encoded: DataFrame) -> DataFrame:
-    """Encoded changes as message bytes with Kafka's column names."""
+    """Encoded changes (topic, partition, key_json, payload) as message bytes with
+    Kafka's column names."""
     return encoded.select("topic", "partition", F.encode("key_json", "UTF-8").alias("key"),
                           F.encode("payload", "UTF-8").alias("value"))
 
 
+def key_value(key_json: Column) -> Column:
+    """The value of a message key, a JSON object with a single name."""
+    return F.element_at(F.map_values(F.from_json(key_json, "map<string,string>")), 1)
+
+
 # Wire forms of the claims row image, decoded to the source types.
 CLAIM_WIRE_DECODERS = {
     "service_date": epoch_days_to_date,

@@ -1,5 +1,8 @@
 """Capture jobs: connector envelopes and source extracts to change messages
-and typed rows."""
+and typed rows.
+
+Jobs that capture changes write them as keyed messages, by topic and partition, to
+``output`` or a fresh folder of the shared work folder, and return what they wrote."""
 
 from __future__ import annotations
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changeloom.operators.capture import (
     DEFAULT_PIPELINE,
+    as_messages,
     decode_wire_types,
     diff_snapshots,
     encode_changes,
@@ -16,6 +20,7 @@ from changeloom.operators.capture import (
     epoch_ms_at_midnight,
     include_captured,
     insert_field,
+    key_value,
     rewrite_deletes,
     row_json,
     snapshot_events,
@@ -24,12 +29,24 @@ from changeloom.operators.capture import (
 )
 from changeloom.operators.latest import latest_per_key
 from changeloom.operators.specs import BY_NAME, CLAIM_COLUMNS, CLAIMS
+from changeloom.session import new_work_dir
+from changeloom.sources.sinks import materialize
+from changeloom.sources.topics import publish_messages, read_published
 from changeloom.sources.tables import read_earliest_extract, read_latest_extract, read_table
 
 CLAIM_FIELDS = tuple(c for c, _ in CLAIM_COLUMNS)
 
 
-def capture_claim_changes(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+def _published(spark: SparkSession, encoded: DataFrame, name: str, output: str | None) -> DataFrame:
+    """Publish encoded changes and read the messages back as text."""
+    path = output or new_work_dir(spark, name)
+    publish_messages(as_messages(encoded), path)
+    return read_published(spark, path).select("topic", "partition", F.col("key").cast("string").alias("key_json"),
+                                              F.col("value").cast("string").alias("payload"))
+
+
+def capture_claim_changes(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE,
+                          output: str | None = None) -> DataFrame:
     """Connector envelopes for claims -> flat keyed JSON messages for the
     claims topic: captured schema and table only, deletes rewritten as the
     old image flagged deleted, flattened, tagged with the pipeline name."""
@@ -37,8 +54,8 @@ def capture_claim_changes(spark: SparkSession, data_dir: str, pipeline: str = DE
     flat = unwrap(rewrite_deletes(env)).select(*CLAIM_FIELDS, "__op", "__source_ts_ms", "__deleted")
     flat = insert_field(flat, "pipeline", pipeline)
     flat = flat.select(*CLAIM_FIELDS, "pipeline", "__op", "__source_ts_ms", "__deleted")
-    return encode_changes(flat, "claim_id", CLAIMS.topic).select("topic", "partition", "claim_id", "key_json",
-                                                                 "payload")
+    written = _published(spark, encode_changes(flat, "claim_id", CLAIMS.topic), "claim-changes", output)
+    return written.select("topic", "partition", key_value(F.col("key_json")).alias("claim_id"), "key_json", "payload")
 
 
 def wire_type_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +85,8 @@ def envelope_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
                          "claim_status", "claim_type", "cdc_op", "captured_at", "_deleted")
 
 
-def snapshot_capture(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+def snapshot_capture(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE,
+                     output: str | None = None) -> DataFrame:
     """The initial snapshot: every row of each table's latest extract as an
     ``r`` message on that table's topic."""
     parts = []
@@ -81,7 +99,8 @@ def snapshot_capture(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return _published(spark, out, "snapshot", output).select(
+        "topic", "partition", key_value(F.col("key_json")).alias("id"), "payload")
 
 
 def _extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +109,25 @@ def _extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_snapshots(old, new, "claim_id", list(CLAIM_FIELDS))
 
 
-def snapshot_diff_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff_capture(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE,
+                          output: str | None = None) -> DataFrame:
     """Insert, update and delete events, hard deletes included, derived by
     comparing the earliest and the latest claims extracts. Row images are
     JSON objects of the 15 source columns; the source time is the latest
-    extract date at midnight UTC (a scalar subquery)."""
-    diff = _extract_diff(spark, data_dir)
+    extract date at midnight UTC (a scalar subquery). The comparison is stored once;
+    the messages hold the new row, or for deletes the old one."""
     extracts = read_table(spark, data_dir, "claim_extracts")
     ts = extracts.select(epoch_ms_at_midnight(F.max("extract_date"))).scalar()
+    diff = materialize(spark, _extract_diff(spark, data_dir).withColumn("source", F.struct(ts.alias("ts_ms"))),
+                       "extract-diff")
+    flat = insert_field(unwrap(rewrite_deletes(diff)), "pipeline", pipeline)
+    flat = flat.select(*json_ready(flat, flat.columns))
+    publish_messages(as_messages(encode_changes(flat, "claim_id", CLAIMS.topic)),
+                     output or new_work_dir(spark, "extract-changes"))
     before = F.when(F.col("before").isNotNull(), row_json(json_ready(diff, CLAIM_FIELDS, "before")))
     after = F.when(F.col("after").isNotNull(), row_json(json_ready(diff, CLAIM_FIELDS, "after")))
     return diff.select("claim_id", "op", before.alias("before_json"), after.alias("after_json"),
-                       ts.alias("source_ts_ms"))
+                       F.col("source.ts_ms").alias("source_ts_ms"))
 
 
 def extract_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

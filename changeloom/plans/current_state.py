@@ -19,6 +19,7 @@ from changeloom.operators.decode import change_events, distinct_messages, event_
 from changeloom.operators.latest import latest_per_key
 from changeloom.operators.specs import CLAIMS, MEMBERS, PROVIDERS
 from changeloom.plans.claims_reports import current_claims, live_claims
+from changeloom.sources.sinks import materialize
 from changeloom.sources.tables import read_change_messages
 from changeloom.plans.monitoring import PERCENTILE_ACCURACY
 
@@ -30,9 +31,13 @@ def _events(spark, data_dir, specs):
     return change_events(read_change_messages(spark, data_dir), specs)
 
 
-def current_claim_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed newest change of every claim, deletes included, flagged."""
-    return current_claims(spark, data_dir).select(*CLAIM_STATE_COLUMNS)
+def current_claim_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Typed newest change of every claim, deletes included, flagged. The decoded
+    events are staged first; the table is ranked from them and written to
+    ``output`` or a fresh folder."""
+    staged = materialize(spark, _events(spark, data_dir, [CLAIMS]), "claim-events")
+    return materialize(spark, current_state(staged, CLAIMS).select(*CLAIM_STATE_COLUMNS), "current-claims",
+                       output=output)
 
 
 def member_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

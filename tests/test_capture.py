@@ -8,6 +8,8 @@ import json
 import pyarrow.parquet as pq
 
 from changeloom.plans import capture_jobs
+from changeloom.plans.current_state import current_claim_state
+from changeloom.sources.topics import read_published
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
 
@@ -113,3 +115,36 @@ def test_snapshot_diff_round_trip(spark):
     assert norm(state) == norm(new)
     assert {r.source_ts_ms for r in diff} == {
         int(dt.datetime.combine(dates[-1], dt.time(), dt.timezone.utc).timestamp() * 1000)}
+
+
+def test_captured_changes_are_written_by_topic_and_partition(spark, scratch_dir):
+    for job in (capture_jobs.capture_claim_changes, capture_jobs.snapshot_capture):
+        path = f"{scratch_dir}/{job.__name__}"
+        returned = job(spark, data_dir(FOLDER), output=path)
+        written = read_published(spark, path)
+        assert written.count() == returned.count() > 0
+        assert {r.partition for r in written.select("partition").distinct().collect()} == {0, 1, 2, 3}
+        assert written.filter("key is null or value is null").count() == 0
+    topics = {r.topic for r in written.select("topic").distinct().collect()}
+    assert topics == {"cdc.public.claims", "cdc.public.members", "cdc.public.providers"}
+
+
+def test_extract_differences_are_published_as_claim_messages(spark, scratch_dir):
+    path = f"{scratch_dir}/differences"
+    events = capture_jobs.snapshot_diff_capture(spark, data_dir(FOLDER), output=path).collect()
+    sent = {json.loads(r.key)["claim_id"]: json.loads(r.value) for r in read_published(spark, path).collect()}
+    assert len(sent) == len(events) > 0
+    for e in events:
+        message = sent[e.claim_id]
+        image = json.loads(e.before_json if e.op == "d" else e.after_json)
+        assert {c: message[c] for c in COLUMNS} == image
+        assert (message["__op"], message["__deleted"]) == (e.op, "true" if e.op == "d" else "false")
+        assert message["__source_ts_ms"] == e.source_ts_ms
+
+
+def test_current_claims_are_written(spark, scratch_dir):
+    path = f"{scratch_dir}/current"
+    returned = current_claim_state(spark, data_dir(FOLDER), output=path)
+    written = spark.read.parquet(path)
+    assert written.columns == returned.columns
+    assert written.count() == written.select("claim_id").distinct().count() > 0
