@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from changeloom.plans import ingest, streams
 from changeloom.plans.incremental import incremental_batches_state
 from changeloom.plans.reference_sql import STREAM_REFERENCE_SQL
+from changeloom.operators.decode import distinct_messages
+from changeloom.sources.tables import read_change_messages
+from changeloom.sources.topics import land_topic_files, read_change_stream
+from changeloom.streaming.ingest import read_staging, start_ingest
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
@@ -44,3 +48,16 @@ def test_streamed_ingest_equals_batch_ingest(spark, job):
     assert_same_rows(_staging_keys(streamed), _staging_keys(batch), job)
     payload_ops = streamed.select(F.get_json_object("data", "$.__op").alias("op"), "cdc_op")
     assert payload_ops.filter(F.col("op") != F.col("cdc_op")).count() == 0
+
+
+def test_ingest_without_message_ids_from_a_source_that_repeats_nothing(spark, scratch_dir):
+    path = data_dir(FOLDER)
+    topic = land_topic_files(distinct_messages(read_change_messages(spark, path)), f"{scratch_dir}/topic", 5000)
+    query = start_ingest(read_change_stream(spark, topic), f"{scratch_dir}/staging", f"{scratch_dir}/rejects",
+                         f"{scratch_dir}/counts", f"{scratch_dir}/_checkpoint", {"availableNow": True},
+                         redelivered=False)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    batch = ingest.ingest_changes_to_staging(spark, path)
+    assert_same_rows(_staging_keys(read_staging(spark, f"{scratch_dir}/staging")), _staging_keys(batch), "no ids")
