@@ -5,11 +5,12 @@ the largest within :data:`REACH` bytes on both sides. Cuts depend only on nearby
 bytes, so text inserted earlier does not move them, and the same passage is cut
 alike in every document. Chunks average about 50 bytes.
 
-A chunk is a repeat if a document with a lower id holds the same chunk, or the
-same document holds it earlier. Only runs of adjacent repeats of at least
-:data:`MIN_BYTES` bytes count: single common phrases stay. Any passage of about
-250 bytes or more shared by two documents contains such a run; up to some 60
-bytes at either end of the passage, where cuts still depend on what surrounds
+What is compared are the shortest runs of adjacent chunks with at least
+:data:`MIN_BYTES` bytes. A run is a repeat if a document with a lower id holds the
+same run, or the same document holds it earlier. Common phrases thus stay, also
+several in a row, unless one document held them in that order before. Any passage
+of about 250 bytes or more shared by two documents contains such a run; up to some
+60 bytes at either end of the passage, where cuts still depend on what surrounds
 it, are left in place.
 """
 
@@ -55,53 +56,61 @@ def chunk_ends(text: bytes) -> list[int]:
     return [*cuts.tolist(), len(text)]
 
 
-def chunks(text: bytes) -> tuple[list[int], list[int]]:
-    """Bounds (from 0 to the length) and 64-bit digests of the text's chunks."""
-    bounds = [0, *chunk_ends(text)]
-    view = memoryview(text)
-    return bounds, [xxhash.xxh3_64_intdigest(view[a:b]) - (1 << 63) for a, b in zip(bounds, bounds[1:])]
+def chunk_runs(text: bytes, min_bytes: int = MIN_BYTES) -> list[tuple[int, int, int]]:
+    """Start, end and 64-bit digest of the shortest runs of chunks with at least
+    ``min_bytes`` bytes that start or end at each cut, in order. Neighbours that are
+    each long enough alone are a run as well, so the runs of a longer passage overlap."""
+    bounds = np.array([0, *chunk_ends(text)])
+    ends = np.searchsorted(bounds, bounds + min_bytes)
+    starts = np.searchsorted(bounds, bounds - min_bytes, side="right") - 1
+    long = np.diff(bounds) >= min_bytes
+    runs = {(i, e) for i, e in enumerate(ends.tolist()) if e < len(bounds)}
+    runs.update((s, i) for i, s in enumerate(starts.tolist()) if s >= 0)
+    runs.update((i, i + 2) for i in np.flatnonzero(long[:-1] & long[1:]).tolist())
+    at, view = bounds.tolist(), memoryview(text)
+    return [(at[s], at[e], xxhash.xxh3_64_intdigest(view[at[s]:at[e]]) - (1 << 63)) for s, e in sorted(runs)]
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "digests": pa.array([list(dict.fromkeys(chunks(t)[1])) for t in byte_texts(batch["text"])],
-                                pa.list_(pa.int64())),
-        })
+def _digests(min_bytes: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list({d for _, _, d in chunk_runs(t, min_bytes)}) for t in byte_texts(batch["text"])]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "digests": pa.array(found, pa.list_(pa.int64()))})
+    return run
 
 
 def repeated_spans(text: bytes, first_ids: dict[int, int], doc_id: int,
                    min_bytes: int = MIN_BYTES) -> list[tuple[int, int, list[int]]]:
     """Byte spans of ``text`` that repeat earlier text, each with the ids of the
-    documents that hold it first. ``first_ids`` maps chunk digests to those ids."""
-    bounds, digests = chunks(text)
+    documents that hold it first. ``first_ids`` maps digests of runs to those ids."""
     seen: set[int] = set()
-    spans, start, sources = [], None, set()
-    for i, digest in enumerate([*digests, None]):
+    joined: list[tuple[int, int, set[int]]] = []
+    for start, end, digest in chunk_runs(text, min_bytes):
         source = first_ids.get(digest, doc_id if digest in seen else None)
         seen.add(digest)
-        if source is not None:
-            start = bounds[i] if start is None else start
-            sources.add(source)
+        if source is None:
             continue
-        if start is not None:
-            end = bounds[i]
-            while start < end and text[start] & 0xC0 == 0x80:
-                start += 1
-            while end < len(text) and start < end and text[end] & 0xC0 == 0x80:
-                end -= 1
-            if end - start >= min_bytes:
-                spans.append((start, end, sorted(sources)))
-            start, sources = None, set()
+        if joined and start < joined[-1][1]:
+            first, last, sources = joined.pop()
+            joined.append((first, max(last, end), sources | {source}))
+        else:
+            joined.append((start, end, {source}))
+    spans = []
+    for start, end, sources in joined:
+        while start < end and text[start] & 0xC0 == 0x80:
+            start += 1
+        while end < len(text) and start < end and text[end] & 0xC0 == 0x80:
+            end -= 1
+        if end - start >= min_bytes:
+            spans.append((start, end, sorted(sources)))
     return spans
 
 
-def _with_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` plus ``repeats``: digests of their chunks that a document
-    with a lower id also holds, and the lowest such id."""
+def _with_repeats(documents: DataFrame, min_bytes: int) -> DataFrame:
+    """``documents`` plus ``_repeats``: digests of their runs of chunks that a
+    document with a lower id also holds, and the lowest such id."""
     held = (documents.filter("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(_digests, "doc_id long, digests array<long>")
+            .mapInArrow(_digests(min_bytes), "doc_id long, digests array<long>")
             .select("doc_id", F.explode("digests").alias("digest")))
     first = (held.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
              .filter("first_id < last_id").drop("last_id"))
@@ -147,17 +156,18 @@ def _removed(min_bytes: int, columns: list[str]) -> Callable:
 
 def repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Every repeated passage: ``doc_id``, ``start`` (in characters), ``passage``
-    and ``first_ids``, the documents that hold its chunks first (the document
-    itself for a repeat within it).
+    and ``first_ids``, the documents that hold its runs of chunks first (the
+    document itself for a repeat within it).
 
     ``documents`` needs ``doc_id`` and ``text``. Null and empty texts and rows
     without an id have no passages. Rows that repeat an id are one document.
     """
-    rows = _with_repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    rows = _with_repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_bytes)
     return rows.mapInArrow(_listed(min_bytes), "doc_id long, start long, passage string, first_ids array<long>")
 
 
 def drop_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``. All rows and
     columns stay; a text that is one long repeat becomes empty, null stays null."""
-    return _with_repeats(documents).mapInArrow(_removed(min_bytes, documents.columns), documents.schema)
+    return _with_repeats(documents, min_bytes).mapInArrow(
+        _removed(min_bytes, documents.columns), documents.schema)

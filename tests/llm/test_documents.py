@@ -98,6 +98,17 @@ def test_repeated_passage_is_found_after_an_insertion(spark):
     assert all(left[i].text == texts[i] for i in [*range(1, first), *range(first + 40, len(texts))])
 
 
+def test_phrases_of_unrelated_documents_are_no_passage(spark):
+    """Each chunk of the text is in an earlier document, but never two of them in one."""
+    rng = random.Random(52)
+    text = " ".join(words(rng, 50))
+    ends = [0, *chunk_ends(text.encode())]
+    phrases = [text[max(0, a - 40):b + 24] for a, b in zip(ends, ends[1:])]
+    texts = [*(" ".join([*words(rng, 40), p, *words(rng, 40)]) for p in phrases), text, text]
+    found = repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.first_ids, r.passage) for r in found] == [(len(phrases) + 1, [len(phrases)], text)]
+
+
 def test_chunks_do_not_depend_on_earlier_text():
     text = " ".join(words(random.Random(3), 400)).encode()
     moved = {e - 7 for e in chunk_ends(b"before " + text)}
