@@ -3,7 +3,9 @@
 A page is read as a stream of elements. Elements whose tag, class, id or role says
 that they are navigation, header, footer, advert, form, comments and the like are
 skipped with all they hold; if the page has an article or main element, the rest
-outside it is skipped too.
+outside it is skipped too. Names count only as a whole, and never skip an article or
+main element or what contains one: themes give such names to layouts as well. Only
+replies and links to other stories that follow an article may be articles themselves.
 
 What a site repeats without saying so is found by counting. Every container
 element left (not single paragraphs, headings or list items, which a copied
@@ -14,7 +16,6 @@ hold most of the page's text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,7 +40,16 @@ SKIPPED_NAMES = frozenset(
     "navbar navigation menu breadcrumb breadcrumbs footer header masthead cookie cookies consent gdpr notice notices "
     "notification alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
     "comment comments commentlist disqus replies related recommended widget toolbar pagination pager complementary "
-    "contentinfo search dialog".split())
+    "contentinfo search dialog "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad google-ad site-header site-footer "
+    "site-navigation main-navigation post-navigation main-nav site-nav top-nav nav-menu main-menu mobile-menu "
+    "breadcrumb-trail cookie-banner cookie-bar cookie-consent cookie-notice newsletter-signup newsletter-form "
+    "share-buttons social-links social-share social-icons search-form "
+    "comment-list comment-form comment-respond comments-area related-posts related-articles related-stories".split())
+#: After an article, elements of these names hold other articles: replies and teasers.
+FOLLOWING_NAMES = frozenset(
+    "comment comments commentlist comment-list comments-area disqus replies related recommended related-posts "
+    "related-articles related-stories".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 CONTAINERS = frozenset("div section ul ol dl table figure details center fieldset".split())
@@ -47,8 +57,6 @@ CONTAINERS = frozenset("div section ul ol dl table figure details center fieldse
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
-_NAME = re.compile(r"[a-z0-9]+")
-
 
 class PageReader(HTMLParser):
     """Collects a page's text outside skipped elements, and the place and hash of
@@ -57,10 +65,11 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
-        self.stack: list[tuple[str, int, bool]] = []  # tag, first part, skips
+        self.stack: list[tuple[str, int, bool, int]] = []  # tag, first part, skips, bodies before a named one or -1
         self.skipping = 0
         self.containers: list[tuple[int, int, int]] = []  # first part, end, hash
         self.articles: list[tuple[str, int, int]] = []
+        self.begun = {"article": 0, "main": 0}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -70,13 +79,21 @@ class PageReader(HTMLParser):
         ends = CLOSES.get(tag)
         if ends and self.stack and self.stack[-1][0] in ends:
             self.handle_endtag(self.stack[-1][0])
-        skips = tag in SKIPPED
+        skips, names = tag in SKIPPED, set()
         for name, value in attrs if not skips and tag not in ("html", "body") else ():
-            if name == "hidden" or name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(
-                    _NAME.findall(value.lower())):
+            if name == "hidden":
                 skips = True
+            elif name in ("class", "id", "role") and value:
+                names.update(value.lower().replace("_", "-").split())
+        named = -1
+        if tag in self.begun:
+            self.begun[tag] += not (skips or self.skipping)
+        elif self.begun["article"] and not FOLLOWING_NAMES.isdisjoint(names):
+            skips = True
+        elif not SKIPPED_NAMES.isdisjoint(names):
+            named = sum(self.begun.values())
         self.skipping += skips
-        self.stack.append((tag, len(self.parts), skips))
+        self.stack.append((tag, len(self.parts), skips, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -84,23 +101,29 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.parts.append(" ")
-        if not any(open_tag == tag for open_tag, _, _ in self.stack):
+        if not any(open_tag == tag for open_tag, *_ in self.stack):
             return
-        if tag in INLINE and any(t not in INLINE for t, _, _ in self.stack[self._last(tag) + 1:]):
+        if tag in INLINE and any(t not in INLINE for t, *_ in self.stack[self._last(tag) + 1:]):
             return  # a stray inline end tag does not end the blocks opened since
         while self.stack:
-            open_tag, first, skips = self.stack.pop()
-            self._closed(open_tag, first, skips)
+            open_tag, first, skips, named = self.stack.pop()
+            self._closed(open_tag, first, skips, named)
             if open_tag == tag:
                 return
 
     def _last(self, tag: str) -> int:
-        return max(i for i, (t, _, _) in enumerate(self.stack) if t == tag)
+        return max(i for i, (t, *_) in enumerate(self.stack) if t == tag)
 
-    def _closed(self, tag: str, first: int, skips: bool) -> None:
+    def _closed(self, tag: str, first: int, skips: bool, named: int) -> None:
         self.skipping -= skips
         if self.skipping or skips:
             return
+        if named == sum(self.begun.values()):  # no article or main element in it
+            del self.parts[first:]
+            self.parts.append("" if tag in INLINE else " ")
+            while self.containers and self.containers[-1][0] >= first:
+                self.containers.pop()
+            return
         if tag in ("article", "main"):
             self.articles.append((tag, first, len(self.parts)))
         elif tag in CONTAINERS:

@@ -68,6 +68,15 @@ def test_main_text_keeps_the_article_only():
     assert main_text("<ul><li>a<li>b</ul></b></div>" + "<div>" * 3000 + "c") == "a b c"
 
 
+def test_names_never_skip_the_article():
+    assert main_text('<div class="content with-sidebar"><article class="post comments-open">Text</article></div>') == "Text"
+    assert main_text('<div class="sidebar">Links<main id="search"><p>Text</p></main></div>') == "Text"
+    assert main_text('<main><div class="comments"><article class="promo">Text</article></div></main>') == "Text"
+    assert main_text('<div class="has-banner">Text<div class="big Banner"><ul><li>Buy</ul></div></div>') == "Text"
+    replies = '<div id="comments"><article>Reply</article></div>'
+    assert main_text(f"<article>Text{replies}</article>{replies}") == "Text"
+
+
 def test_recurring_subtrees_are_deleted_per_host(spark):
     def page(i):
         return f"<body><div>Read our other stories</div><div>Story {i} {'word ' * 20}</div><p>End {i}</p></body>"
