@@ -11,7 +11,8 @@ What a site repeats without saying so is found by counting. Every container
 element left (not single paragraphs, headings or list items, which a copied
 article also repeats) is hashed with its subtree. Spark counts the hashes per host,
 and subtrees that recur across many of a host's pages are deleted, unless they
-hold most of the page's text.
+hold most of the page's text. Pages with the same text count as one, so copies of an
+article do not make its parts a template.
 """
 
 from __future__ import annotations
@@ -151,7 +152,10 @@ def read_page(html: str) -> PageReader:
 def main_text(html: str, templates: set[int] = frozenset()) -> str:
     """The page's main text with single spaces, without the containers whose hash
     is in ``templates``, unless one holds half of the text or more."""
-    page = read_page(html)
+    return _kept_text(read_page(html), templates)
+
+
+def _kept_text(page: PageReader, templates: set[int] = frozenset()) -> str:
     kind = "article" if any(t == "article" for t, _, _ in page.articles) else "main"
     spans = [(a, b) for t, a, b in page.articles if t == kind]
     keep = bytearray(len(page.parts)) if spans else bytearray(b"\1" * len(page.parts))
@@ -166,8 +170,12 @@ def main_text(html: str, templates: set[int] = frozenset()) -> str:
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [list({d for _, _, d in read_page(h.decode()).containers}) for h in byte_texts(batch["html"])]
-        yield pa.record_batch({"host": batch["host"], "subtrees": pa.array(found, pa.list_(pa.int64()))})
+        read = [read_page(h.decode()) for h in byte_texts(batch["html"])]
+        yield pa.record_batch({
+            "host": batch["host"],
+            "body": pa.array([xxhash.xxh3_64_intdigest(_kept_text(p)) - (1 << 63) for p in read], pa.int64()),
+            "subtrees": pa.array([list({d for _, _, d in p.containers}) for p in read], pa.list_(pa.int64())),
+        })
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +190,10 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     """Hashes of the subtrees that recur across each host's pages: ``host, templates``.
     ``pages`` has ``host`` and ``html``. As each must be on a fixed share of the
     pages, a host's list is bounded by what a few pages hold."""
-    sizes = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
-    found = pages.mapInArrow(_subtrees, "host string, subtrees array<long>")
-    counts = (found.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
-              .agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
+    found = pages.mapInArrow(_subtrees, "host string, body long, subtrees array<long>")
+    sizes = found.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    counts = (found.select("host", "body", F.explode("subtrees").alias("subtree")).distinct()
+              .groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
     return (counts.join(sizes, "host").filter(F.col("n") >= F.col("n_pages") * min_share)
             .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
 

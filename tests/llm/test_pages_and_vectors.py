@@ -92,6 +92,13 @@ def test_recurring_subtrees_are_deleted_per_host(spark):
     assert "Story 7" in texts[200].text
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    sections = "".join(f"<section>Part {k} {'word ' * 20}</section>" for k in range(3))
+    rows = [(i, f"https://site.example/{i}", f"<article>{sections}</article><p>{i}</p>") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(pages).collect()} == {main_text(sections)}
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(8)
     data = rng.standard_normal((1500, 16)).astype(np.float32)
