@@ -10,7 +10,7 @@ replies and links to other stories that follow an article may be articles themse
 What a site repeats without saying so is found by counting. Every container
 element left (not single paragraphs, headings or list items, which a copied
 article also repeats) is hashed with its subtree. Spark counts the hashes per host,
-and subtrees that recur across many of a host's pages are deleted, unless they
+and subtrees that recur on several of a host's pages are deleted, unless they
 hold most of the page's text. Pages with the same text count as one, so copies of an
 article do not make its parts a template.
 """
@@ -26,12 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.texts import byte_texts
+from changeloom.sources.sinks import materialize
 
-#: A subtree is a template if it is on at least this many pages of a host and on
-#: at least this share of them.
-MIN_PAGES, MIN_SHARE = 10, 0.05
-#: Parts that each host's pages are dealt into, so that a large host fills many tasks.
-HOST_PARTS = 64
+#: A subtree is a template if it is on pages of a host with at least this many
+#: different texts, however large the host.
+MIN_PAGES = 10
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED = frozenset("head nav header footer aside form script style noscript template button select textarea "
@@ -172,7 +171,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         read = [read_page(h.decode()) for h in byte_texts(batch["html"])]
         yield pa.record_batch({
-            "host": batch["host"],
+            "row": batch["row"], "host": batch["host"],
             "body": pa.array([xxhash.xxh3_64_intdigest(_kept_text(p)) - (1 << 63) for p in read], pa.int64()),
             "subtrees": pa.array([list({d for _, _, d in p.containers}) for p in read], pa.list_(pa.int64())),
         })
@@ -186,19 +185,21 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "n_chars": pa.array(map(len, texts), pa.int64())})
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Hashes of the subtrees that recur across each host's pages: ``host, templates``.
-    ``pages`` has ``host`` and ``html``. As each must be on a fixed share of the
-    pages, a host's list is bounded by what a few pages hold."""
-    found = pages.mapInArrow(_subtrees, "host string, body long, subtrees array<long>")
-    sizes = found.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
-    counts = (found.select("host", "body", F.explode("subtrees").alias("subtree")).distinct()
-              .groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
-    return (counts.join(sizes, "host").filter(F.col("n") >= F.col("n_pages") * min_share)
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Hashes of each page's own subtrees that recur across its host: ``row, templates``.
+    ``pages`` has ``row``, ``host`` and ``html``; pages without such subtrees are left
+    out. A list holds no more than its page does, on a host of any size."""
+    found = materialize(pages.sparkSession, pages.mapInArrow(
+        _subtrees, "row long, host string, body long, subtrees array<long>")
+        .filter("size(subtrees) > 0"), "page-subtrees")
+    own = found.select("row", "host", "body", F.explode("subtrees").alias("subtree"))
+    recurring = (own.select("host", "subtree", "body").distinct()
+                 .groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
+    return (own.join(recurring, ["host", "subtree"])
+            .groupBy("row").agg(F.collect_set("subtree").alias("templates")))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``.
 
     Needs ``page_id``, ``url`` and ``html``; other columns are ignored. Null and
@@ -208,8 +209,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.col("html"), host.alias("host"))
-    found = site_templates(rows.select("host", "html"), min_pages, min_share)
-    found = found.withColumn("part", F.explode(F.expr(f"sequence(0, {HOST_PARTS - 1})")))
-    rows = rows.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(HOST_PARTS)))
-    return rows.join(found, ["host", "part"], "left").select("page_id", "url", "html", "templates").mapInArrow(
+    rows = rows.withColumn("row", F.xxhash64("page_id", "url", "html"))
+    found = page_templates(rows.select("row", "host", "html"), min_pages)
+    return rows.join(found, "row", "left").select("page_id", "url", "html", "templates").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long")

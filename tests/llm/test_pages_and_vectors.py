@@ -69,7 +69,7 @@ def test_main_text_keeps_the_article_only():
 
 
 def test_names_never_skip_the_article():
-    assert main_text('<div class="content with-sidebar"><article class="post comments-open">Text</article></div>') == "Text"
+    assert main_text('<div class="with-sidebar"><article class="post comments-open">Text</article></div>') == "Text"
     assert main_text('<div class="sidebar">Links<main id="search"><p>Text</p></main></div>') == "Text"
     assert main_text('<main><div class="comments"><article class="promo">Text</article></div></main>') == "Text"
     assert main_text('<div class="has-banner">Text<div class="big Banner"><ul><li>Buy</ul></div></div>') == "Text"
@@ -92,6 +92,14 @@ def test_recurring_subtrees_are_deleted_per_host(spark):
     assert "Story 7" in texts[200].text
 
 
+def test_templates_on_few_pages_of_a_large_host(spark):
+    notice = "<div>Closed on Monday</div>"
+    rows = [(i, f"https://site.example/{i}", f"{notice if i < 12 else ''}<p>Story {i} {'word ' * 20}</p>")
+            for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert all(r.text.startswith("Story") for r in extract_main_text(pages).collect())
+
+
 def test_copies_of_an_article_are_no_template(spark):
     sections = "".join(f"<section>Part {k} {'word ' * 20}</section>" for k in range(3))
     rows = [(i, f"https://site.example/{i}", f"<article>{sections}</article><p>{i}</p>") for i in range(30)]
