@@ -8,8 +8,8 @@ stretch of ``m`` bytes. Where it may not jump, patterns whose stretch ends in
 that block, grouped by their first bytes, are compared directly.
 
 Many stretches of a batch are searched side by side with numpy; each moves by its
-own shifts. Items are searched in blocks of bounded size, one pass after another
-over the same rows, so a benchmark of any size fits in a task's memory.
+own shifts. Items are searched in blocks of bounded size. Each pass over the documents
+writes its hits before the next block is read, so a benchmark of any size fits in memory.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeloom.llm.texts import byte_texts
+from changeloom.session import new_work_dir
+from changeloom.sources.sinks import write_version
 
 WINDOW = 10
 #: Bytes of item text searched in one pass.
@@ -34,6 +35,8 @@ GROUPS = ((32, 8), (12, 4), (3, 2))
 CURSOR_BYTES = 512
 TABLE_BITS = 20
 
+_ROW = ["_id_hash", "_text_hash"]
+_HITS = "_id_hash long, _text_hash long, _hits array<int>, _items array<string>"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 #: A-Z become lower case; ASCII that is neither letter nor digit becomes a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -142,36 +145,59 @@ def _scan(items: list[tuple[str, bytes]], window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = WindowSearch(items, window)
         for batch in batches:
-            counts, hits, names = [], [], []
-            for (n, hit, ids), old_hits, old_ids in zip(search.find(byte_texts(batch["text"])),
-                                                        batch["_hits"].to_pylist(), batch["_items"].to_pylist()):
-                if hit is not None and old_hits:
-                    for a, b in zip(old_hits[::2], old_hits[1::2]):
-                        hit[a:b] = True
-                counts.append(n)
-                hits.append(old_hits if hit is None else _runs(hit))
-                names.append(sorted({*old_ids, *ids}))
-            new = {"_words": pa.array(counts, pa.int64()), "_hits": pa.array(hits, pa.list_(pa.int32())),
-                   "_items": pa.array(names, pa.list_(pa.string()))}
-            yield pa.record_batch([new.get(c, batch[c]) for c in batch.schema.names], names=batch.schema.names)
+            found = [(i, _runs(hit), sorted(ids))
+                     for i, (_, hit, ids) in enumerate(search.find(byte_texts(batch["text"]))) if hit is not None]
+            at, hits, names = zip(*found) if found else ((), (), ())
+            at = pa.array(at, pa.int64())
+            yield pa.record_batch({**{c: batch[c].take(at) for c in _ROW},
+                                   "_hits": pa.array(hits, pa.list_(pa.int32())),
+                                   "_items": pa.array(names, pa.list_(pa.string()))})
     return run
 
 
-def _searched(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``documents`` plus ``_words``, ``_hits`` (word positions where runs of hit
-    words start and end) and ``_items``, after one pass per block of items."""
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hits = []
+        for runs in batch["_hits"].to_pylist():
+            hit = np.zeros(max(runs), dtype=bool)
+            for a, b in zip(runs[::2], runs[1::2]):
+                hit[a:b] = True
+            hits.append(_runs(hit))
+        yield pa.record_batch({**{c: batch[c] for c in _ROW}, "_hits": pa.array(hits, pa.list_(pa.int32())),
+                               "_items": batch["_items"]})
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [len(plain_words(t)) for t in byte_texts(batch["text"])]
+        yield pa.record_batch({"doc_id": batch["doc_id"], **{c: batch[c] for c in _ROW},
+                               "n_words": pa.array(counts, pa.int64())})
+
+
+def _with_row(documents: DataFrame) -> DataFrame:
+    """``documents`` plus hashes of id and text. Rows equal in both have equal hits."""
+    return documents.select("*", F.xxhash64("doc_id").alias("_id_hash"), F.xxhash64("text").alias("_text_hash"))
+
+
+def _found(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``_hits`` (word positions where runs of hit words start and end) and ``_items``
+    of the documents with hits, after one pass per block of items."""
     items = benchmark.filter("text is not null").select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text").cast("binary"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // BLOCK_BYTES + 1
-    found = documents.select("*", F.lit(0).cast("long").alias("_words"),
-                             F.array().cast("array<int>").alias("_hits"),
-                             F.array().cast("array<string>").alias("_items"))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema])
+    texts = documents.select(*_ROW, "text")
+    tables = []
     for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        found = found.mapInArrow(_scan([(i, bytes(t)) for i, t in rows], window), schema)
-    return found
+        hits = texts.mapInArrow(_scan([(i, bytes(t)) for i, t in rows], window), _HITS)
+        path = new_work_dir(documents.sparkSession, "benchmark-hits")
+        write_version(hits, path)
+        tables.append(path)
+    return (documents.sparkSession.read.parquet(*tables).groupBy(*_ROW)
+            .agg(F.flatten(F.collect_set("_hits")).alias("_hits"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("_items")))).alias("_items"))
+            .mapInArrow(_merged, _HITS))
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -184,14 +210,20 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     empty texts have no words. Items that repeat an id count once; an item
     without an id is named by an empty string.
     """
-    found = _searched(documents.select("doc_id", "text"), benchmark, window)
+    rows = _with_row(documents.select("doc_id", "text"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    counted = rows.mapInArrow(_counted, f"doc_id {id_type}, _id_hash long, _text_hash long, n_words long")
+    found = counted.join(_found(rows, benchmark, window), _ROW, "left").select(
+        "doc_id", "n_words", F.coalesce("_hits", F.array().cast("array<int>")).alias("_hits"),
+        F.coalesce("_items", F.array().cast("array<string>")).alias("_items"))
     n_hit = F.aggregate(F.transform("_hits", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)),
                         F.lit(0), lambda total, x: total + x)
-    return found.select("doc_id", F.col("_words").alias("n_words"), n_hit.cast("long").alias("n_hit"),
+    return found.select("doc_id", "n_words", n_hit.cast("long").alias("n_hit"),
                         F.col("_items").alias("item_ids"), F.col("_hits").alias("hit_runs"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``documents`` without those that hold any benchmark window; all columns
     stay, and so do documents without text."""
-    return _searched(documents, benchmark, window).filter(F.size("_hits") == 0).select(*documents.columns)
+    rows = _with_row(documents)
+    return rows.join(_found(rows, benchmark, window), _ROW, "left_anti").select(*documents.columns)

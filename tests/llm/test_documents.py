@@ -147,6 +147,18 @@ def test_benchmark_overlap_matches_plain_search(spark):
     assert sorted(r.doc_id for r in drop_contaminated(table(spark, texts), benchmark).collect()) == clean
 
 
+def test_benchmark_blocks_are_searched_one_by_one(spark, monkeypatch):
+    rng = random.Random(11)
+    items = [" ".join(words(rng, 14)) for _ in range(6)]
+    texts = [*ODD, *(" ".join([*words(rng, 9), a, b[:-8]]) for a in items for b in items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    whole = sorted(benchmark_overlap(table(spark, texts), benchmark).collect())
+    monkeypatch.setattr("changeloom.llm.benchmark_overlap.BLOCK_BYTES", 150)
+    found = benchmark_overlap(table(spark, texts), benchmark)
+    assert sorted(found.collect()) == whole and max(r.n_hit for r in whole) > 20
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(5)
     texts = [*ODD, *(" ".join(words(rng, rng.randrange(900))) + "  \n x" for _ in range(60))]
