@@ -16,12 +16,12 @@ Each candidate pair is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.llm.components import connected_components
@@ -31,8 +31,6 @@ from changeloom.sources.sinks import materialize
 SHINGLE_WORDS = 5
 BANDS, ROWS = 28, 5
 BINS = BANDS * ROWS
-#: Bits of the bitmap that marks documents in candidate pairs (8 MB).
-SLOTS = 1 << 26
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _EDGES = np.array([(b << 64) // BINS for b in range(BINS)], dtype=np.uint64)
@@ -83,33 +81,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _sets(wanted: bytes) -> Callable:
-    """Shingle sets of the rows whose ``slot`` is set in the ``wanted`` bitmap."""
-    bits = np.frombuffer(wanted, dtype=np.uint8)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = batch["slot"].to_numpy()
-            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)))
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"],
-                "shingles": pa.array([shingle_set(t).view(np.int64) for t in byte_texts(batch["text"])],
-                                     pa.list_(pa.int64())),
-            })
-    return run
-
-
-def _id_bitmap(ids: DataFrame) -> bytes:
-    """A bitmap of fixed size with the slot of every ``doc_id`` set."""
-    buckets = (ids.select((_slot() + 1).alias("slot"))
-               .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    found = {r["bucket"]: bytes(r["bits"]) for r in buckets}
-    return b"".join(found.get(i + 1, bytes(4096)) for i in range(SLOTS // 32768))
-
-
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"],
+            "shingles": pa.array([shingle_set(t).view(np.int64) for t in byte_texts(batch["text"])],
+                                 pa.list_(pa.int64())),
+        })
 
 
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
@@ -129,14 +107,16 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             .distinct())
 
 
+def paired_documents(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that are in any of the ``pairs``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return documents.join(ids, "doc_id", "left_semi")
+
+
 def confirmed_links(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` % of their union."""
-    spark = documents.sparkSession
-    # Most documents are in no pair. A bitmap of their hashed ids, as large for any
-    # table, keeps their texts out of the joins; the joins drop chance hits.
-    wanted = _id_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    sets = materialize(spark, documents.filter("doc_id is not null").select("doc_id", "text", _slot().alias("slot"))
-                       .mapInArrow(_sets(wanted), "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = materialize(documents.sparkSession, paired_documents(documents, pairs).select("doc_id", "text")
+                       .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select(

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, models
 
 from changeloom.llm.benchmark_overlap import benchmark_overlap, drop_contaminated
 from changeloom.llm.components import connected_components
-from changeloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from changeloom.llm.near_duplicates import drop_near_duplicates, near_duplicates, paired_documents
 from changeloom.llm.packing import pack, pack_documents
 from changeloom.llm.repeated_passages import chunk_ends, drop_repeated_passages, repeated_passages
 from changeloom.llm.shards import equal_shards, hilbert_index
@@ -77,6 +77,11 @@ def test_near_duplicates_of_repeated_rows_and_no_rows(spark):
     assert near_duplicates(table(spark, []).limit(0)).count() == 0
 
 
+def test_only_paired_documents_are_compared(spark):
+    pairs = spark.createDataFrame([(1, 4), (4, 7)], "a long, b long")
+    assert sorted(r.doc_id for r in paired_documents(table(spark, ["x"] * 9), pairs).collect()) == [1, 4, 7]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(7, 5), (5, 7)], "a long, b long")
     found = dict(map(tuple, connected_components(chain).collect()))
