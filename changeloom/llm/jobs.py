@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from changeloom.llm import (
     benchmark_overlap,
+    collocations,
     near_duplicates,
     packing,
     page_text,
@@ -21,6 +22,7 @@ from changeloom.llm import (
     shards,
     token_counts,
     toxicity,
+    vector_duplicates,
     vector_search,
     warc,
 )
@@ -104,3 +106,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases of two and three words."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label that are near-duplicates of each other."""
+    return vector_duplicates.linked_vectors(read_table(spark, data_dir, "embeddings"))
