@@ -67,7 +67,11 @@ def branch_totals(rows: np.ndarray, counts: np.ndarray, depth: int) -> tuple[np.
 
 def leaves(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows, sorted, with their counts added up."""
-    order = np.lexsort(rows.T[::-1])
+    base = int(rows.max(initial=0)) + 1
+    if base ** rows.shape[1] < 1 << 63:  # a row fits in one number, which sorts faster
+        order = np.argsort(rows @ np.array([base ** k for k in range(rows.shape[1])][::-1]))
+    else:
+        order = np.lexsort(rows.T[::-1])
     return branch_totals(rows[order], counts[order], rows.shape[1])
 
 
@@ -120,9 +124,10 @@ def _dealt(groups: int, split: np.ndarray, depth: int) -> Callable:
             names, starts = np.unique(place[order], return_index=True)
             out = defaultdict(list)
             for part in np.split(order, starts[1:]):
-                used = np.union1d([0], rows[part])
-                out["words"].append(words.take(pa.array(used)))
-                out["rows"].append(pa.array(np.searchsorted(used, rows[part].T).ravel(), pa.int32()))
+                used = np.zeros(len(words), dtype=bool)
+                used[0] = used[rows[part]] = True
+                out["words"].append(words.filter(pa.array(used)))
+                out["rows"].append(pa.array((np.cumsum(used) - 1)[rows[part].T].ravel(), pa.int32()))
                 out["counts"].append(pa.array(counts[part], pa.int32()))
             yield pa.record_batch({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(names)),
                                    "part": pa.array(names, pa.int64()), **{k: _lists(v) for k, v in out.items()}})
