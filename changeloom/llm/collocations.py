@@ -2,9 +2,9 @@
 
 Phrase counts come from a tree of all word suffixes, each cut off after the longest
 phrase. The tree is never held whole: its branches, each named by a word prefix, are
-put in groups that fit in a task's memory, and every group is built by itself. A word
-that is too frequent for one group has its branch split by the words that follow. A
-phrase's count is the total of the leaves below its node.
+put in groups that fit in a task's memory, and every group is built by itself. The
+prefix of a branch is one word, or goes on as long as each of its words is too frequent
+for one group. A phrase's count is the total of the leaves below its node.
 
 Tasks count the suffixes of a stretch of texts before they send them, as rows of word
 numbers with a word list, so a suffix takes a few bytes on the way to its group.
@@ -27,7 +27,7 @@ from changeloom.sources.sinks import materialize
 
 #: Words in a group of branches, about. The limit rises once more words than this
 #: times ``MAX_SPLIT`` exist, so the list of words to split stays below ``MAX_SPLIT``.
-GROUP_WORDS = 4_000_000
+GROUP_WORDS = 2_000_000
 MAX_SPLIT = 1 << 18
 LEAST_GROUPS = 16
 #: Bytes of text that a task counts at a time.
@@ -106,8 +106,8 @@ def _lists(arrays: list[pa.Array]) -> pa.Array:
 
 
 def _dealt(groups: int, split: np.ndarray, depth: int) -> Callable:
-    """Deals suffixes to groups by their first word, or by all words where the first
-    one's hash is in ``split``."""
+    """Deals suffixes to groups by their first word, and by each further one as long as
+    the hashes of all before it are in ``split``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, ids, words in _stretches(batches):
             rows = suffixes(ids, depth)
@@ -115,10 +115,12 @@ def _dealt(groups: int, split: np.ndarray, depth: int) -> Callable:
             if not len(rows):
                 continue
             hashes = _hashes(lang, words)
-            place, wide = hashes[rows[:, 0]], np.isin(hashes, split)[rows[:, 0]]
+            frequent = np.isin(hashes, split)
+            place, wide = hashes[rows[:, 0]], frequent[rows[:, 0]]
             for k in range(1, depth):
                 mixed = (place ^ hashes[rows[:, k]]) * np.uint64(0x9E3779B97F4A7C15)
                 place = np.where(wide, mixed ^ (mixed >> np.uint64(32)), place)
+                wide = wide & frequent[rows[:, k]]
             place = (place % np.uint64(groups)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             names, starts = np.unique(place[order], return_index=True)
@@ -147,11 +149,11 @@ def _phrases(split: np.ndarray, depth: int, least: int) -> Callable:
             rows.append(number[first:first + size][held.values.to_numpy()].reshape(depth, -1).T)
             first += size
         rows, counts = leaves(np.concatenate(rows), table["counts"].combine_chunks().flatten().to_numpy().astype(np.int64))
-        wide = np.isin(_hashes(lang, coded.dictionary), split)
+        frequent = np.isin(_hashes(lang, coded.dictionary), split)
         found = []
         for size in range(2, depth + 1):
             nodes, n = branch_totals(rows, counts, size)
-            keep = (nodes[:, -1] != 0) & ((n >= least) | wide[nodes[:, 0]])
+            keep = (nodes[:, -1] != 0) & ((n >= least) | frequent[nodes].all(axis=1))
             words = [coded.dictionary.take(pa.array(c)) for c in nodes[keep].T]
             found.append(pa.table({"phrase": pc.binary_join_element_wise(*words, b" "), "n": n[keep]}))
         found = pa.concat_tables(found)
