@@ -40,9 +40,15 @@ _MARKED = ASCII_LOWER.translate(bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", BREAK *
 
 def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
     """The texts' words in order as numbers into a word list. Number 0 is a break
-    between pieces; there is one before every text."""
-    joined = BREAK + BREAK.join(t.translate(_MARKED) for t in texts)
-    coded = pa.array(joined.replace(BREAK, b" " + BREAK + b" ").split(), pa.binary()).dictionary_encode()
+    between pieces; there is one before and after every text."""
+    joined = BREAK + BREAK.join(t.translate(_MARKED) for t in texts) + BREAK
+    letters = np.frombuffer(joined.replace(BREAK, b" " + BREAK + b" "), dtype=np.uint8)
+    space = letters == ord(" ")  # first and last
+    gaps = np.flatnonzero(space)
+    sizes = np.diff(gaps) - 1
+    ends = np.append(0, np.cumsum(sizes[sizes > 0])).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(letters[~space])])
+    coded = words.dictionary_encode()
     return coded.indices.to_numpy(), coded.dictionary
 
 
