@@ -6,8 +6,10 @@ keyed JSON change messages.
   included) by a full outer join of two versions;
 * :func:`include_captured`, :func:`rewrite_deletes`, :func:`unwrap` and
   :func:`insert_field` are the connector's transform chain over envelopes;
-* :func:`encode_changes` produces Kafka-shaped ``(topic, partition, key,
-  value)`` rows, hash-partitioned by key so one key stays in one partition.
+* :func:`encode_changes` gives every change its topic, partition, key and JSON
+  payload, hash-partitioned by key so one key stays in one partition;
+* :func:`message_log` puts them in log order, numbers them and follows every delete
+  with a tombstone.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 
 from changeloom.functions.cdc import normalize_op, source_time
 from changeloom.functions.wire import base64_decimal, epoch_days_to_date, epoch_micros_to_timestamp
+from changeloom.operators.sequence import keyed_sequence
 
 # Static tag the capture step adds to every message value.
 DEFAULT_PIPELINE = "cdc-capture"
@@ -72,7 +75,8 @@ def snapshot_events(rows: DataFrame, key: str, topic: str, source_ts_ms: Column,
                     pipeline: str = DEFAULT_PIPELINE, exclude: Sequence[str] = ("extract_date",),
                     partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Every row of a table version as a snapshot (``r``) message:
-    ``(topic, partition, key_json, payload)`` where the payload holds every column
+    ``(topic, partition, key_json, payload, source_ms, position, deleted)``, the last
+    three for :func:`message_log`, where the payload holds every column
     (minus ``exclude``) plus ``pipeline``, ``__op``, ``__source_ts_ms`` and
     ``__deleted = 'false'``."""
     cols = [c for c in rows.columns if c not in exclude]
@@ -81,7 +85,9 @@ def snapshot_events(rows: DataFrame, key: str, topic: str, source_ts_ms: Column,
         source_ts_ms.cast("long").alias("__source_ts_ms"), F.lit("false").alias("__deleted")])
     return rows.select(F.lit(topic).alias("topic"),
                        key_partition(F.lit(topic), F.col(key), partitions).alias("partition"),
-                       row_json([F.col(key)]).alias("key_json"), payload.alias("payload"))
+                       row_json([F.col(key)]).alias("key_json"), payload.alias("payload"),
+                       source_ts_ms.cast("long").alias("source_ms"), F.lit(0).cast("long").alias("position"),
+                       F.lit(False).alias("deleted"))
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -133,11 +139,12 @@ def rewrite_deletes(envelopes: DataFrame) -> DataFrame:
     })
 
 
-def unwrap(envelopes: DataFrame, add_fields: bool = True) -> DataFrame:
+def unwrap(envelopes: DataFrame, *carried: Column) -> DataFrame:
     """Flatten an envelope to its row image, adding ``__op`` and
-    ``__source_ts_ms`` from the envelope. Expects :func:`rewrite_deletes`."""
-    extra = [F.col("op").alias("__op"), F.col("source.ts_ms").alias("__source_ts_ms")] if add_fields else []
-    return envelopes.select("image.*", *extra, "__deleted")
+    ``__source_ts_ms`` from the envelope and any ``carried`` columns. Expects
+    :func:`rewrite_deletes`."""
+    return envelopes.select("image.*", F.col("op").alias("__op"), F.col("source.ts_ms").alias("__source_ts_ms"),
+                            "__deleted", *carried)
 
 
 def insert_field(df: DataFrame, name: str, value) -> DataFrame:
@@ -145,21 +152,42 @@ def insert_field(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
-def encode_changes(flat: DataFrame, key: str, topic: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Flat change rows -> ``(topic, partition, <key>, key_json, payload)``:
-    the key as a one-field JSON object, the whole row as a JSON object with
-    nulls kept."""
-    payload = row_json([F.col(c) for c in flat.columns])
+def encode_changes(flat: DataFrame, key: str, topic: str, partitions: int = TOPIC_PARTITIONS,
+                   position: str | None = None) -> DataFrame:
+    """Flat change rows -> ``(topic, partition, <key>, key_json, payload, source_ms,
+    position, deleted)``: the key as a one-field JSON object, the whole row as a JSON
+    object with nulls kept, and what :func:`message_log` needs. ``position`` names the
+    column with the source's log position, which is not part of the payload."""
+    payload = row_json([F.col(c) for c in flat.columns if c != position])
     return flat.select(F.lit(topic).alias("topic"),
                        key_partition(F.lit(topic), F.col(key), partitions).alias("partition"),
-                       F.col(key), row_json([F.col(key)]).alias("key_json"), payload.alias("payload"))
-
-
-def as_messages(encoded: DataFrame) -> DataFrame:
-    """Encoded changes (topic, partition, key_json, payload) as message bytes with
-    Kafka's column names."""
-    return encoded.select("topic", "partition", F.encode("key_json", "UTF-8").alias("key"),
-                          F.encode("payload", "UTF-8").alias("value"))
+                       F.col(key), row_json([F.col(key)]).alias("key_json"), payload.alias("payload"),
+                       F.col("__source_ts_ms").cast("long").alias("source_ms"),
+                       (F.col(position) if position else F.lit(0)).cast("long").alias("position"),
+                       (F.col("__deleted") == "true").alias("deleted"))
+
+
+def message_log(encoded: DataFrame, appended_at: Column, earlier: DataFrame | None = None) -> DataFrame:
+    """Encoded changes as a topic log with Kafka's columns.
+
+    Changes are ordered by source time, log position and key. Every delete is followed
+    by a tombstone, a message with its key and no value, after which a broker may drop
+    the key. Offsets count up without gaps per topic and partition, on from those of the
+    ``earlier`` log. A partition is numbered in slices, not in one task."""
+    step = F.explode(F.when(F.col("deleted"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    steps = encoded.select("topic", "partition", "source_ms", "position", "key_json", "payload", step.alias("step"),
+                           F.concat_ws(":", "topic", "partition").alias("log"))
+    order = [F.coalesce("source_ms", F.lit(-(1 << 63))), F.coalesce("position", F.lit(-1)), F.col("key_json"),
+             F.xxhash64("payload"), F.col("step")]
+    numbered = keyed_sequence(steps, "log", order)
+    offset = F.col("_pos") - 1
+    if earlier is not None:
+        written = earlier.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("written"))
+        numbered = numbered.join(F.broadcast(written), ["topic", "partition"], "left")  # a row per partition
+        offset = offset + F.coalesce("written", F.lit(0))
+    return numbered.select("topic", "partition", offset.alias("offset"), F.encode("key_json", "UTF-8").alias("key"),
+                           F.when(F.col("step") == 0, F.encode("payload", "UTF-8")).alias("value"),
+                           appended_at.alias("timestamp"))
 
 
 def key_value(key_json: Column) -> Column:

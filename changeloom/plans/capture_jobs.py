@@ -1,8 +1,8 @@
 """Capture jobs: connector envelopes and source extracts to change messages
 and typed rows.
 
-Jobs that capture changes write them as keyed messages, by topic and partition, to
-``output`` or a fresh folder of the shared work folder, and return what they wrote."""
+Jobs that capture changes write them as keyed messages in log order, by topic and
+partition and with a tombstone after every delete, to ``output`` or a fresh folder of the shared work folder, and return what they wrote."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from changeloom.operators.capture import (
     DEFAULT_PIPELINE,
-    as_messages,
     decode_wire_types,
     diff_snapshots,
     encode_changes,
@@ -21,6 +20,7 @@ from changeloom.operators.capture import (
     include_captured,
     insert_field,
     key_value,
+    message_log,
     rewrite_deletes,
     row_json,
     snapshot_events,
@@ -38,10 +38,10 @@ CLAIM_FIELDS = tuple(c for c, _ in CLAIM_COLUMNS)
 
 
 def _published(spark: SparkSession, encoded: DataFrame, name: str, output: str | None) -> DataFrame:
-    """Publish encoded changes and read the messages back as text."""
+    """Publish encoded changes and read the messages back as text, without tombstones."""
     path = output or new_work_dir(spark, name)
-    publish_messages(as_messages(encoded), path)
-    return read_published(spark, path).select("topic", "partition", F.col("key").cast("string").alias("key_json"),
+    publish_messages(message_log(encoded, F.current_timestamp()), path)
+    return read_published(spark, path).filter("value is not null").select("topic", "partition", F.col("key").cast("string").alias("key_json"),
                                               F.col("value").cast("string").alias("payload"))
 
 
@@ -51,10 +51,9 @@ def capture_claim_changes(spark: SparkSession, data_dir: str, pipeline: str = DE
     claims topic: captured schema and table only, deletes rewritten as the
     old image flagged deleted, flattened, tagged with the pipeline name."""
     env = include_captured(read_table(spark, data_dir, "claim_envelopes"))
-    flat = unwrap(rewrite_deletes(env)).select(*CLAIM_FIELDS, "__op", "__source_ts_ms", "__deleted")
-    flat = insert_field(flat, "pipeline", pipeline)
-    flat = flat.select(*CLAIM_FIELDS, "pipeline", "__op", "__source_ts_ms", "__deleted")
-    written = _published(spark, encode_changes(flat, "claim_id", CLAIMS.topic), "claim-changes", output)
+    flat = insert_field(unwrap(rewrite_deletes(env), F.col("source.lsn").alias("lsn")), "pipeline", pipeline)
+    flat = flat.select(*CLAIM_FIELDS, "pipeline", "__op", "__source_ts_ms", "__deleted", "lsn")
+    written = _published(spark, encode_changes(flat, "claim_id", CLAIMS.topic, position="lsn"), "claim-changes", output)
     return written.select("topic", "partition", key_value(F.col("key_json")).alias("claim_id"), "key_json", "payload")
 
 
@@ -122,7 +121,7 @@ def snapshot_diff_capture(spark: SparkSession, data_dir: str, pipeline: str = DE
                        "extract-diff")
     flat = insert_field(unwrap(rewrite_deletes(diff)), "pipeline", pipeline)
     flat = flat.select(*json_ready(flat, flat.columns))
-    publish_messages(as_messages(encode_changes(flat, "claim_id", CLAIMS.topic)),
+    publish_messages(message_log(encode_changes(flat, "claim_id", CLAIMS.topic), F.current_timestamp()),
                      output or new_work_dir(spark, "extract-changes"))
     before = F.when(F.col("before").isNotNull(), row_json(json_ready(diff, CLAIM_FIELDS, "before")))
     after = F.when(F.col("after").isNotNull(), row_json(json_ready(diff, CLAIM_FIELDS, "after")))

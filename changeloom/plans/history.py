@@ -34,7 +34,7 @@ def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         payload_text(p, "claim_status").alias("claim_status"),
         payload_decimal(p, "paid_amount").alias("paid_amount"))
     seq = keyed_sequence(distinct_messages(ev), "id", _source_order(), neighbours=["captured_at"])
-    return seq.select(F.col("id").alias("claim_id"), F.col("_pos").alias("version"), "cdc_op", "claim_status",
+    return seq.select(F.col("id").alias("claim_id"), F.col("_pos").cast("int").alias("version"), "cdc_op", "claim_status",
                       "paid_amount", F.col("captured_at").alias("valid_from"),
                       F.col("_next.captured_at").alias("valid_to"), F.col("_is_last").alias("is_current"),
                       F.col("partition").alias("_partition"), F.col("offset").alias("_offset"))
@@ -47,7 +47,7 @@ def member_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic", "partition", "offset", "id", "cdc_op", "ts_ms", "captured_at",
         payload_text(p, "plan_id").alias("plan_id"), payload_text(p, "state").alias("state"))
     seq = keyed_sequence(distinct_messages(ev), "id", _source_order(), neighbours=["captured_at"])
-    return seq.select(F.col("id").alias("member_id"), F.col("_pos").alias("version"), "cdc_op", "plan_id", "state",
+    return seq.select(F.col("id").alias("member_id"), F.col("_pos").cast("int").alias("version"), "cdc_op", "plan_id", "state",
                       F.col("captured_at").alias("valid_from"), F.col("_next.captured_at").alias("valid_to"),
                       F.col("_is_last").alias("is_current"))
 

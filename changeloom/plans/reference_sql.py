@@ -624,7 +624,29 @@ SELECT claim_id, status, CASE WHEN status = 'mismatch' THEN diff END AS differin
 # DuckDB: the clustered layout holds exactly the conformed rows.
 CONFORMED_CLUSTERED_LAYOUT_SQL = "SELECT * FROM conformed_claims"
 
+# DuckDB: the plan of a live claim beside the one its member held at the end of the day
+# of service, from the second capture of the members topic.
+MEMBER_LOG_EVENTS_SQL = CHANGE_EVENTS_SQL.replace("FROM change_messages", "FROM member_change_log")
+CLAIMS_PLAN_AT_SERVICE_SQL = f"""
+WITH claims AS (
+  SELECT id AS claim_id, json_extract_string(j, '$.member_id') AS member_id,
+    CAST(try_strptime(json_extract_string(j, '$.service_date'), '%Y-%m-%d') AS DATE) AS service_date,
+    json_extract_string(j, '$.plan_id') AS plan_id
+  FROM ({LATEST_EVENTS_SQL}) WHERE topic = 'cdc.public.claims' AND cdc_op <> 'DELETE'),
+members AS (
+  SELECT id, ts_ms, "offset", "partition", cdc_op, json_extract_string(j, '$.plan_id') AS plan_id
+  FROM ({MEMBER_LOG_EVENTS_SQL}) WHERE ts_ms IS NOT NULL),
+held AS (
+  SELECT c.*, m.cdc_op, m.plan_id AS member_plan_id
+  FROM claims c LEFT JOIN members m ON m.id = c.member_id AND m.ts_ms < epoch_ms(CAST(c.service_date + 1 AS TIMESTAMP))
+  QUALIFY row_number() OVER (PARTITION BY c.claim_id ORDER BY m.ts_ms DESC NULLS LAST, m."offset" DESC, m."partition" DESC) = 1)
+SELECT claim_id, member_id, service_date, plan_id, coalesce(cdc_op <> 'DELETE', false) AS enrolled,
+  CASE WHEN cdc_op <> 'DELETE' THEN member_plan_id END AS member_plan_id
+FROM held
+"""
+
 REFERENCE_SQL = {
+    "claims_plan_at_service": CLAIMS_PLAN_AT_SERVICE_SQL,
     "daily_claim_summary": DAILY_CLAIM_SUMMARY_SQL,
     "current_claim_state": CURRENT_CLAIM_STATE_SQL,
     "member_current_state": MEMBER_CURRENT_STATE_SQL,

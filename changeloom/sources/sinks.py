@@ -48,18 +48,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, cluster_by: Seque
     return spark.read.parquet(path)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, level: str = "_batch") -> None:
     """Write one micro-batch's rows below ``root``."""
-    df.write.parquet(f"{root.rstrip('/')}/_batch={batch_id}/_written={time.time_ns()}")
+    df.write.parquet(f"{root.rstrip('/')}/{level}={batch_id}/_written={time.time_ns()}")
 
 
-def batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
+def batch_folders(spark: SparkSession, root: str, level: str = "_batch") -> dict[int, str]:
     """The newest complete output of every micro-batch written below ``root``."""
     context = spark.sparkContext
-    marks = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_batch=*/_written=*/_SUCCESS")
+    marks = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{level}=*/_written=*/_SUCCESS")
     found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks) or []
     tries = [mark.getPath().getParent() for mark in found]
-    return {int(t.getParent().getName().removeprefix("_batch=")): t.toString()
+    return {int(t.getParent().getName().removeprefix(f"{level}=")): t.toString()
             for t in sorted(tries, key=lambda t: int(t.getName().removeprefix("_written=")))}
 
 
@@ -71,7 +71,8 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(*batch_folders(spark, root).values()).drop("_written")
 
 
-def read_last_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the newest micro-batch below ``root``."""
-    folders = batch_folders(spark, root)
-    return spark.read.parquet(folders[max(folders)])
+def read_last_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The rows of the newest micro-batch below ``root``, or of the newest one with a
+    number less than ``before``; None if there is none."""
+    folders = {n: path for n, path in batch_folders(spark, root).items() if before is None or n < before}
+    return spark.read.parquet(folders[max(folders)]) if folders else None

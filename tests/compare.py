@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("change_messages", "claim_envelopes", "claim_extracts", "member_extracts", "provider_extracts",
-          "conformed_claims")
+          "conformed_claims", "member_change_log")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

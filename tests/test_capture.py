@@ -6,6 +6,7 @@ import decimal
 import json
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from changeloom.plans import capture_jobs
 from changeloom.plans.current_state import current_claim_state
@@ -122,9 +123,11 @@ def test_captured_changes_are_written_by_topic_and_partition(spark, scratch_dir)
         path = f"{scratch_dir}/{job.__name__}"
         returned = job(spark, data_dir(FOLDER), output=path)
         written = read_published(spark, path)
-        assert written.count() == returned.count() > 0
+        tombstones = written.filter("value is null").count()
+        assert written.count() - tombstones == returned.count() > 0
+        assert tombstones == returned.filter(F.get_json_object("payload", "$.__deleted") == "true").count()
         assert {r.partition for r in written.select("partition").distinct().collect()} == {0, 1, 2, 3}
-        assert written.filter("key is null or value is null").count() == 0
+        assert written.filter("key is null").count() == 0
     topics = {r.topic for r in written.select("topic").distinct().collect()}
     assert topics == {"cdc.public.claims", "cdc.public.members", "cdc.public.providers"}
 
@@ -132,7 +135,8 @@ def test_captured_changes_are_written_by_topic_and_partition(spark, scratch_dir)
 def test_extract_differences_are_published_as_claim_messages(spark, scratch_dir):
     path = f"{scratch_dir}/differences"
     events = capture_jobs.snapshot_diff_capture(spark, data_dir(FOLDER), output=path).collect()
-    sent = {json.loads(r.key)["claim_id"]: json.loads(r.value) for r in read_published(spark, path).collect()}
+    sent = {json.loads(r.key)["claim_id"]: json.loads(r.value)
+            for r in read_published(spark, path).filter("value is not null").collect()}
     assert len(sent) == len(events) > 0
     for e in events:
         message = sent[e.claim_id]

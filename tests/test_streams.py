@@ -1,6 +1,8 @@
 """Streamed jobs end with the same rows as the batch answer (stated in
 reference SQL), across micro-batch boundaries, redeliveries and restarts."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +10,13 @@ from changeloom.plans import ingest, streams
 from changeloom.plans.incremental import incremental_batches_state
 from changeloom.plans.reference_sql import STREAM_REFERENCE_SQL
 from changeloom.operators.decode import distinct_messages
-from changeloom.sources.tables import read_change_messages
+from changeloom.plans.merges import CONFORMED_COLUMNS
+from changeloom.plans.streams import start_conformed_merge
+from changeloom.sources.sinks import read_last_batch
+from changeloom.sources.tables import MESSAGE_SCHEMA, read_change_messages, read_table
 from changeloom.sources.topics import land_topic_files, read_change_stream
 from changeloom.streaming.ingest import read_staging, start_ingest
+from changeloom.streaming.state import read_changed, write_changed
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
@@ -61,3 +67,36 @@ def test_ingest_without_message_ids_from_a_source_that_repeats_nothing(spark, sc
     assert all(not p["stateOperators"] for p in query.recentProgress)
     batch = ingest.ingest_changes_to_staging(spark, path)
     assert_same_rows(_staging_keys(read_staging(spark, f"{scratch_dir}/staging")), _staging_keys(batch), "no ids")
+
+
+def test_changed_keys_are_folded_into_bases(spark, scratch_dir):
+    """Readers open the last base and the few batches since, also after a replay."""
+    expected = {}
+    for n in range(23):
+        changed = {k: n for k in range(n % 5, 40, 1 + n % 7)}
+        expected.update(changed)
+        batch = spark.createDataFrame(list(changed.items()), "key long, value long")
+        for _ in range(2 if n in (9, 10) else 1):
+            write_changed(batch, ["key"], scratch_dir, n, fold_every=5)
+    table = read_changed(spark, scratch_dir, ["key"])
+    assert {r.key: r.value for r in table.collect()} == expected
+    assert len({os.path.dirname(f) for f in table.inputFiles()}) <= 6
+
+
+def test_merge_stamps_only_rows_that_change(spark, scratch_dir):
+    """With live time, a later trigger leaves the times of earlier ones alone."""
+    def message(offset, claim, amount):
+        value = f'{{"claim_id": "{claim}", "paid_amount": {amount}, "__op": "u", "__source_ts_ms": {offset}}}'
+        return ("cdc.public.claims", 0, offset, b"", value.encode(), None)
+
+    target = read_table(spark, data_dir(FOLDER), "conformed_claims").select(*CONFORMED_COLUMNS).limit(0)
+    times = []
+    for number, rows in enumerate([[message(1, "a", 5), message(2, "b", 5)], [message(3, "b", 6)]]):
+        messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+        messages.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/topic")
+        query = start_conformed_merge(read_change_stream(spark, f"{scratch_dir}/topic"), target, f"{scratch_dir}/out",
+                                      f"{scratch_dir}/_checkpoint", trigger={"availableNow": True})
+        query.awaitTermination()
+        assert query.exception() is None
+        times.append({r.claim_id: r.ingested_at for r in read_last_batch(spark, f"{scratch_dir}/out").collect()})
+    assert times[0]["a"] == times[1]["a"] and times[0]["b"] < times[1]["b"]
