@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,20 +36,39 @@ EVEN_COST_AT = 4096
 #: signs and white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's added token: its name in a text is this one id.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
+#: Unicode white space. The split pattern fails on runs of about a million.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
 
 def encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file (base 64 token and rank per line), loaded
-    once per worker. Strings that name special tokens are ordinary text."""
+    once per worker, with its added tokens."""
     if path not in _ENCODINGS:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         _ENCODINGS[path] = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
-                                             special_tokens={})
+                                             special_tokens=ADDED_TOKENS)
     return _ENCODINGS[path]
 
 
+def token_ids(known: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's ids. A long run of white space is one piece for the vocabulary, but for
+    its last sign if a word follows; such runs are encoded without the split pattern."""
+    parts, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        last = run.end() == len(text) or text.startswith(tuple(ADDED_TOKENS), run.end())
+        end = run.end() if last else run.end() - 1
+        parts += [known.encode_to_numpy(text[done:run.start()], allowed_special="all"),
+                  np.array(known._encode_single_piece(text[run.start():end]), dtype=np.uint32)]
+        done = end
+    parts.append(known.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 def pack(lengths: list[int], size: int = LENGTH, last: bool = True) -> tuple[list[tuple[int, int, int, int]], int]:
     """Place pieces of the given lengths into sequences of ``size`` tokens.
 
@@ -95,7 +115,7 @@ def _packed(path: str, end_id: int, size: int) -> Callable:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode_to_numpy
+        known = encoding(path)
         sequence = TaskContext.get().partitionId() << 32
         waiting: list[tuple[int, int, bytes, int]] = []  # document, start, ids, the document's tokens
         tokens = 0
@@ -123,7 +143,7 @@ def _packed(path: str, end_id: int, size: int) -> Callable:
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), byte_texts(batch["text"])):
-                ids = encode(text.decode()).astype("<u4").tobytes() + end
+                ids = token_ids(known, text.decode()).astype("<u4").tobytes() + end
                 waiting.append((doc_id, 0, ids, len(ids) // 4))
                 tokens += len(ids) // 4
                 if tokens >= GROUP_TOKENS:
@@ -136,7 +156,8 @@ def pack_documents(documents: DataFrame, ranks_file: str, end_id: int = 1, size:
     """Pack all documents; one row per placed piece.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. The
-    rank file must be readable under the same path by every task. A document is its text's ids and ``end_id``; null counts as an empty text.
+    rank file must be readable under the same path by every task. A document is its
+    text's ids and ``end_id``; null counts as an empty text.
     Returns ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id``
     and ``offset`` in the sequence. Repeated rows are packed each for itself.

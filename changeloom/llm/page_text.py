@@ -1,7 +1,7 @@
 """Main text of web pages: structure first, then site templates by subtree hash.
 
 A page is read as a stream of elements. Elements whose tag, class, id or role says
-that they are navigation, header, footer, advert, form, comments and the like are
+that they are navigation, header, footer, advert, comments and the like are
 skipped with all they hold; if the page has an article or main element, the rest
 outside it is skipped too. Names count only as a whole, and never skip an article or
 main element or what contains one: themes give such names to layouts as well. Only
@@ -9,16 +9,18 @@ replies and links to other stories that follow an article may be articles themse
 
 What a site repeats without saying so is found by counting. Every container
 element left (not single paragraphs, headings or list items, which a copied
-article also repeats) is hashed with its subtree. Spark counts the hashes per host,
+article also repeats) is hashed from the hashes of what it holds. Spark counts the hashes per host,
 and subtrees that recur on several of a host's pages are deleted, unless they
-hold most of the page's text. Pages with the same text count as one, so copies of an
+hold most of the page's text; so are forms. Pages with the same text count as one, so copies of an
 article do not make its parts a template.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -33,7 +35,7 @@ from changeloom.sources.sinks import materialize
 MIN_PAGES = 10
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SKIPPED = frozenset("head nav header footer aside form script style noscript template button select textarea "
+SKIPPED = frozenset("head title nav header footer aside script style noscript template button select textarea "
                     "iframe svg canvas object dialog menu".split())
 SKIPPED_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar side nav "
@@ -53,6 +55,8 @@ FOLLOWING_NAMES = frozenset(
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 CONTAINERS = frozenset("div section ul ol dl table figure details center fieldset".split())
+#: Elements that may stand in a head; any other, or text, ends one that is still open.
+HEAD = frozenset("title meta link base style script noscript template".split())
 #: An opening tag ends an open element of these kinds, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -65,13 +69,18 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
-        self.stack: list[tuple[str, int, bool, int]] = []  # tag, first part, skips, bodies before a named one or -1
+        # Tag, first part, skips, bodies before a named one or -1, hashes of what it holds.
+        self.stack: list[tuple[str, int, bool, int, list[int]]] = []
+        self.open: Counter[str] = Counter()
         self.skipping = 0
         self.containers: list[tuple[int, int, int]] = []  # first part, end, hash
+        self.forms: list[tuple[int, int]] = []
         self.articles: list[tuple[str, int, int]] = []
         self.begun = {"article": 0, "main": 0}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.parts.append(" ")
         if tag in VOID:
@@ -93,7 +102,12 @@ class PageReader(HTMLParser):
         elif not SKIPPED_NAMES.isdisjoint(names):
             named = sum(self.begun.values())
         self.skipping += skips
-        self.stack.append((tag, len(self.parts), skips, named))
+        self.stack.append((tag, len(self.parts), skips, named, []))
+        self.open[tag] += 1
+
+    def _end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.handle_endtag("head")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -101,39 +115,46 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.parts.append(" ")
-        if not any(open_tag == tag for open_tag, *_ in self.stack):
+        if not self.open[tag]:
             return
-        if tag in INLINE and any(t not in INLINE for t, *_ in self.stack[self._last(tag) + 1:]):
+        if tag in INLINE and next(t for t, *_ in reversed(self.stack) if t == tag or t not in INLINE) != tag:
             return  # a stray inline end tag does not end the blocks opened since
         while self.stack:
-            open_tag, first, skips, named = self.stack.pop()
-            self._closed(open_tag, first, skips, named)
+            open_tag, *rest = self.stack.pop()
+            self.open[open_tag] -= 1
+            self._closed(open_tag, *rest)
             if open_tag == tag:
                 return
 
-    def _last(self, tag: str) -> int:
-        return max(i for i, (t, *_) in enumerate(self.stack) if t == tag)
-
-    def _closed(self, tag: str, first: int, skips: bool, named: int) -> None:
+    def _closed(self, tag: str, first: int, skips: bool, named: int, held: list[int]) -> None:
         self.skipping -= skips
         if self.skipping or skips:
             return
         if named == sum(self.begun.values()):  # no article or main element in it
             del self.parts[first:]
             self.parts.append("" if tag in INLINE else " ")
-            while self.containers and self.containers[-1][0] >= first:
-                self.containers.pop()
+            for spans in (self.containers, self.forms):
+                while spans and spans[-1][0] >= first:
+                    spans.pop()
             return
+        digest = xxhash.xxh3_64_intdigest(f"{tag} {held}")
+        if held and self.stack:
+            self.stack[-1][4].append(digest)
         if tag in ("article", "main"):
             self.articles.append((tag, first, len(self.parts)))
-        elif tag in CONTAINERS:
-            text = " ".join("".join(self.parts[first:]).split())
-            if text:
-                self.containers.append((first, len(self.parts), xxhash.xxh3_64_intdigest(f"{tag} {text}") - (1 << 63)))
+        elif tag == "form":
+            self.forms.append((first, len(self.parts)))
+        elif tag in CONTAINERS and held:
+            self.containers.append((first, len(self.parts), digest - (1 << 63)))
 
     def handle_data(self, data: str) -> None:
+        text = " ".join(data.split())
+        if text:
+            self._end_head()
         if not self.skipping:
             self.parts.append(data)
+            if text and self.stack:
+                self.stack[-1][4].append(xxhash.xxh3_64_intdigest(text))
 
     def finish(self) -> None:
         self.close()
@@ -149,8 +170,8 @@ def read_page(html: str) -> PageReader:
 
 
 def main_text(html: str, templates: set[int] = frozenset()) -> str:
-    """The page's main text with single spaces, without the containers whose hash
-    is in ``templates``, unless one holds half of the text or more."""
+    """The page's main text with single spaces, without forms and the containers whose
+    hash is in ``templates``, unless one holds half of the text or more."""
     return _kept_text(read_page(html), templates)
 
 
@@ -161,8 +182,9 @@ def _kept_text(page: PageReader, templates: set[int] = frozenset()) -> str:
     for a, b in spans:
         keep[a:b] = b"\1" * (b - a)
     whole = sum(len(p) for p, k in zip(page.parts, keep) if k)
-    for a, b, digest in page.containers:
-        if digest in templates and 2 * sum(map(len, page.parts[a:b])) < whole:
+    ends = [0, *accumulate(map(len, page.parts))]
+    for a, b in page.forms + [(a, b) for a, b, digest in page.containers if digest in templates]:
+        if 2 * (ends[b] - ends[a]) < whole:
             keep[a:b] = bytes(b - a)
     return " ".join("".join(p if k else " " for p, k in zip(page.parts, keep)).split())
 

@@ -167,8 +167,8 @@ def test_benchmark_blocks_are_searched_one_by_one(spark, monkeypatch):
 def test_packing_places_every_token_once(spark):
     rng = random.Random(5)
     texts = [*ODD, *(" ".join(words(rng, rng.randrange(900))) + "  \n x" for _ in range(60))]
+    texts += [" " * 2_000_000 + "<|endoftext|>x" + "\t" * 1_500_000, "a" * 2_000_000, "b" + " \u3000" * 700_000 + " c<|endoftext|>"]
     tokenizer = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(table(spark, texts).coalesce(1), f"{TOKENIZERS}/byte_bpe_50k.tiktoken").collect():
         pieces[r.doc_id].append(r)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +69,19 @@ def test_main_text_keeps_the_article_only():
     assert main_text("<ul><li>a<li>b</ul></b></div>" + "<div>" * 3000 + "c") == "a b c"
 
 
+def test_no_page_is_lost_to_an_open_head_or_a_form():
+    assert main_text("<head><title>T</title><body><p>Text one.</p></body>") == "Text one."
+    assert main_text("<head><title>T</title><meta x><p>Text one.") == main_text("<head><title>T</title>Text one.") == "Text one."
+    assert main_text("<form><article><p>Text</p></article><button>Go</button></form>") == "Text"
+    assert main_text("<form><p>All of the text</p><select><option>1</select></form>") == "All of the text"
+
+
+def test_deeply_nested_elements_take_linear_time():
+    began = time.time()
+    assert main_text("<div>" * 100_000 + "deep" + "</div>" * 100_000) == "deep"
+    assert time.time() - began < 20
+
+
 def test_names_never_skip_the_article():
     assert main_text('<div class="with-sidebar"><article class="post comments-open">Text</article></div>') == "Text"
     assert main_text('<div class="sidebar">Links<main id="search"><p>Text</p></main></div>') == "Text"
