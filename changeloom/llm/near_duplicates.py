@@ -12,6 +12,10 @@ others: the member that meets the most documents over all its buckets, which is
 the original in a family of edited copies, and one drawn at random per bucket.
 Candidate pairs thus grow with the number of bucket members, not its square.
 Each candidate pair is confirmed on the full sets.
+
+Where documents share a bucket but stay apart, as in a family on one template whose
+members are just below the threshold to each other, a link may join two of them that are
+no centres. The members of such buckets are compared block by block.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from changeloom.sources.sinks import materialize
 SHINGLE_WORDS = 5
 BANDS, ROWS = 28, 5
 BINS = BANDS * ROWS
+#: Members in a block of a bucket, about, and shingles that are compared at a time.
+BLOCK_ROWS, COLUMNS = 500, 4096
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _EDGES = np.array([(b << 64) // BINS for b in range(BINS)], dtype=np.uint64)
@@ -90,8 +96,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of bucket members and their buckets' centres."""
+def starred_members(sketches: DataFrame) -> DataFrame:
+    """``doc_id, bucket, n, drawn, hub`` of all members of buckets with two or more: the
+    bucket's size and its two centres."""
     rows = sketches.select("doc_id", F.explode("bands").alias("bucket"))
     shared = (rows.groupBy("bucket")
               .agg(F.count("*").alias("n"), F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("drawn"))
@@ -100,23 +107,26 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     met = members.groupBy("doc_id").agg(
         (F.sum("n") * 1048576 + F.pmod(F.xxhash64("doc_id"), F.lit(1048576))).alias("met"))
     centres = members.join(met, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "met").alias("hub"))
-    return (members.join(centres, "bucket")
-            .select("doc_id", F.explode(F.array("drawn", "hub")).alias("centre"))
+    return members.join(centres, "bucket")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of bucket members and their buckets' centres."""
+    return (members.select("doc_id", F.explode(F.array("drawn", "hub")).alias("centre"))
             .filter("doc_id <> centre")
             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
             .distinct())
 
 
 def paired_documents(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are in any of the ``pairs``."""
+    """The rows of ``documents`` that are in any of the ``pairs``. Their ids grow with the
+    corpus, so they are never sent to all tasks, and the texts need no sorting."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return documents.join(ids, "doc_id", "left_semi")
+    return documents.join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
 
 
-def confirmed_links(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` % of their union."""
-    sets = materialize(documents.sparkSession, paired_documents(documents, pairs).select("doc_id", "text")
-                       .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(left, "a").join(right, "b").select(
@@ -125,6 +135,52 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame, percent: int) -> Dat
     return both.filter(F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent).select("a", "b")
 
 
+def _links_between(percent: int):
+    """Links between the groups of up to two blocks of a bucket's members, one for each
+    pair of groups."""
+    def run(table: pa.Table) -> pa.Table:
+        group, lists = table["group"].to_numpy(), table["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        names, column, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        common = np.cumsum(held > 1) - 1  # shingles of one document only are in no intersection
+        keep = held[column] > 1
+        row, column = row[keep], common[column[keep]]
+        shared = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+        for first in range(0, int(common[-1]) + 1, COLUMNS):
+            here = (column >= first) & (column < first + COLUMNS)
+            block = np.zeros((len(sizes), COLUMNS), dtype=np.float32)
+            block[row[here], column[here] - first] = 1
+            shared += block @ block.T
+        union = sizes[:, None] + sizes[None, :] - shared
+        a, b = np.nonzero((shared * 100 >= union * percent) & (group[:, None] < group[None, :]))
+        found = np.unique(np.stack([group[a], group[b]]), axis=1)
+        return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+    return run
+
+
+def links_between_groups(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that the stars missed: pairs of groups, one of whose members share a bucket
+    and ``percent`` % of their union, though neither is a centre there.
+
+    Only buckets whose members are still in several groups take part. Their members are
+    dealt to blocks, and every two blocks are compared on full sets in one task, so no
+    pair is lost, none is written out, and no task grows with a bucket."""
+    spark = members.sparkSession
+    rest = (members.filter("n > 3 and doc_id <> drawn and doc_id <> hub")
+            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+    rest = materialize(spark, rest, "uncompared-members")
+    several = (rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+               .filter("low < high").select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    dealt = (rest.join(materialize(spark, several, "open-buckets"), "bucket")
+             .select("bucket", "doc_id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("bucket", "doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return (dealt.join(sets, "doc_id").select("bucket", "low", "high", "group", "shingles")
+            .groupBy("bucket", "low", "high").applyInArrow(_links_between(percent), "a long, b long").distinct())
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or by others.
 
@@ -145,8 +201,14 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
               .groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     distinct = sketches.join(groups, (sketches["doc_id"] == groups["first_id"])
                              & (sketches["digest"] == groups["digest"]), "left_semi").dropDuplicates(["doc_id"])
-    pairs = materialize(spark, candidate_pairs(distinct), "candidate-pairs")
-    found = connected_components(confirmed_links(documents, pairs, percent))
+    members = materialize(spark, starred_members(distinct), "starred-members")
+    pairs = materialize(spark, candidate_pairs(members), "candidate-pairs")
+    sets = materialize(spark, paired_documents(documents, pairs).select("doc_id", "text")
+                       .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    found = connected_components(confirmed_links(sets, pairs, percent))
+    missed = materialize(spark, links_between_groups(members, found, sets, percent), "missed-links")
+    if not missed.isEmpty():
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missed))
     named = (groups.join(found, groups["first_id"] == found["node"], "left")
              .select("digest", F.coalesce("component", "first_id").alias("component")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, models
 
+from changeloom.llm import near_duplicates as near_duplicates_module
 from changeloom.llm.benchmark_overlap import benchmark_overlap, drop_contaminated
 from changeloom.llm.components import connected_components
 from changeloom.llm.near_duplicates import drop_near_duplicates, near_duplicates, paired_documents
@@ -69,6 +70,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+@pytest.mark.parametrize("block_rows", [near_duplicates_module.BLOCK_ROWS, 40])
+def test_pairs_in_a_template_family_are_linked(spark, monkeypatch, block_rows):
+    """Each pair shares more with its partner than the template that all of them share."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_ROWS", block_rows)
+    rng = random.Random(6)
+    template, texts = words(rng, 600), []
+    for k in range(150):
+        own = [f"p{k}x{i}" for i in range(11)]
+        texts += [" ".join([*template, *own, *(f"q{k}x{i}x{side}" for i in range(50))]) for side in range(2)]
+    sets, group = linked_groups(texts)
+    assert len(set(group)) == 150
+    assert [r.component_id for r in near_duplicates(table(spark, texts)).orderBy("doc_id").collect()] == group
+
+
 def test_near_duplicates_of_repeated_rows_and_no_rows(spark):
     twice = table(spark, ["a b c d e f", "a b c d e f"]).union(table(spark, ["a b c d e f"]))
     assert [r.doc_id for r in drop_near_duplicates(twice).collect()] == [0]
