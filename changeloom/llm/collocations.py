@@ -31,7 +31,7 @@ GROUP_WORDS = 2_000_000
 MAX_SPLIT = 1 << 18
 LEAST_GROUPS = 16
 #: Bytes of text that a task counts at a time.
-STRETCH = 16 << 20
+STRETCH = 8 << 20
 
 #: Stands for the end of a piece. UTF-8 text never holds this byte.
 BREAK = b"\xff"
