@@ -20,7 +20,7 @@ from changeloom.operators.latest import latest_per_key
 from changeloom.operators.specs import CLAIMS, MEMBERS, PROVIDERS
 from changeloom.plans.claims_reports import current_claims, live_claims
 from changeloom.sources.sinks import materialize
-from changeloom.sources.tables import read_change_messages
+from changeloom.sources.tables import read_change_messages, read_earliest_extract
 from changeloom.plans.monitoring import PERCENTILE_ACCURACY
 
 CLAIM_STATE_COLUMNS = ("claim_id", "member_id", "provider_npi", "service_date", "billed_amount", "paid_amount",
@@ -40,6 +40,24 @@ def current_claim_state(spark: SparkSession, data_dir: str, output: str | None =
                        output=output)
 
 
+def claims_bootstrap_from_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Start the current claims table from the earliest full extract and replay the log
+    from that day on, then write it.
+
+    The cut is the extract's date at midnight (UTC). Changes before it are in the extract
+    already and untimed ones cannot be placed, so the log may be trimmed at the cut."""
+    extract = read_earliest_extract(spark, data_dir, "claim_extracts").dropDuplicates(["claim_id"])
+    cut = F.col("extract_date").cast("timestamp_ntz")
+    values = [c for c in CLAIM_STATE_COLUMNS if c not in ("claim_id", "cdc_op", "captured_at", "_deleted")]
+    base = extract.select("claim_id", F.struct(*values, F.lit("SNAPSHOT").alias("cdc_op"), cut.alias("captured_at"),
+                                               F.lit(False).alias("_deleted")).alias("base"))
+    events = _events(spark, data_dir, [CLAIMS]).filter(F.col("captured_at") >= extract.select(F.max(cut)).scalar())
+    changed = current_state(events, CLAIMS).select(
+        "claim_id", F.struct(*[c for c in CLAIM_STATE_COLUMNS if c != "claim_id"]).alias("changed"))
+    state = base.join(changed, "claim_id", "full").select("claim_id", F.coalesce("changed", "base").alias("row"))
+    return materialize(spark, state.select("claim_id", "row.*"), "bootstrapped-claims", output=output)
+
+
 def member_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed newest change of every member, deletes included, flagged."""
     return current_state(_events(spark, data_dir, [MEMBERS]), MEMBERS)

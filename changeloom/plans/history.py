@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.cdc import source_time
-from changeloom.functions.payload import payload_decimal, payload_string_strict, payload_text
+from changeloom.functions.payload import payload_date, payload_decimal, payload_string_strict, payload_text
 from changeloom.operators.decode import LONG_MIN, change_events, distinct_messages
 from changeloom.operators.sequence import keyed_sequence
 from changeloom.operators.specs import CLAIMS, MEMBERS
@@ -98,6 +98,31 @@ def claim_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("days").alias("avg_days"), F.median("days").alias("median_days")))
 
 
+def paid_development_triangle(spark: SparkSession, data_dir: str, first: str = "2024-01-01", last: str = "2024-12-01"
+                              ) -> DataFrame:
+    """How claims and paid totals per month of service stood at the end of each month
+    from ``first`` to ``last``.
+
+    Every version of a claim is in force from its source time until the next one's, and
+    counts at the month ends in between. The log is read once for all months, and only
+    versions that see a month end are spread out."""
+    p = F.col("payload")
+    ev = distinct_messages(_events(spark, data_dir, CLAIMS).filter(F.col("ts_ms").isNotNull()).select(
+        "topic", "partition", "offset", "id", "cdc_op", "ts_ms", F.trunc("captured_at", "month").alias("month"),
+        F.trunc(payload_date(p, "service_date"), "month").alias("service_month"),
+        payload_decimal(p, "paid_amount").alias("paid_amount")))
+    versions = keyed_sequence(ev, "id", _source_order(), neighbours=["month"]).filter(F.col("cdc_op") != "DELETE")
+    start = F.greatest(F.col("month"), F.lit(first).cast("date"))
+    end = F.least(F.add_months(F.col("_next.month"), -1), F.lit(last).cast("date"))
+    months = F.explode(F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month"))))
+    return (versions.select("service_month", "paid_amount", months.alias("valuation_month"))
+            .groupBy("service_month", "valuation_month")
+            .agg(F.count(F.lit(1)).alias("claims"), F.sum("paid_amount").alias("paid_to_date"))
+            .select("service_month", "valuation_month",
+                    F.months_between("valuation_month", "service_month").cast("int").alias("development_month"),
+                    "claims", "paid_to_date"))
+
+
 def member_plan_changes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members who switched plan, and their switches, per month. Events without a
     plan and deletes are passed over."""

@@ -645,7 +645,47 @@ SELECT claim_id, member_id, service_date, plan_id, coalesce(cdc_op <> 'DELETE',
 FROM held
 """
 
+# DuckDB: the earliest claims extract, and over it the newest change of every claim since.
+CLAIMS_BOOTSTRAP_FROM_EXTRACT_SQL = f"""
+WITH base AS (
+  SELECT DISTINCT * FROM claim_extracts WHERE extract_date = (SELECT min(extract_date) FROM claim_extracts)),
+events AS (
+  SELECT * FROM ({CHANGE_EVENTS_SQL})
+  WHERE topic = 'cdc.public.claims' AND captured_at >= (SELECT CAST(min(extract_date) AS TIMESTAMP) FROM claim_extracts)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, "offset" DESC, "partition" DESC) = 1)
+SELECT id AS claim_id, json_extract_string(j, '$.member_id') AS member_id,
+  json_extract_string(j, '$.provider_npi') AS provider_npi,
+  CAST(try_strptime(json_extract_string(j, '$.service_date'), '%Y-%m-%d') AS DATE) AS service_date,
+  TRY_CAST(json_extract_string(j, '$.billed_amount') AS DECIMAL(18,2)) AS billed_amount,
+  TRY_CAST(json_extract_string(j, '$.paid_amount') AS DECIMAL(18,2)) AS paid_amount,
+  json_extract_string(j, '$.claim_status') AS claim_status, json_extract_string(j, '$.claim_type') AS claim_type,
+  cdc_op, captured_at, cdc_op = 'DELETE' AS _deleted
+FROM events
+UNION ALL
+SELECT claim_id, member_id, provider_npi, service_date, billed_amount, paid_amount, claim_status, claim_type,
+  'SNAPSHOT', CAST(extract_date AS TIMESTAMP), false
+FROM base WHERE claim_id NOT IN (SELECT id FROM events)
+"""
+
+# DuckDB: claims as they stood at each of twelve month ends, one ranking per month.
+PAID_DEVELOPMENT_TRIANGLE_SQL = f"""
+WITH months AS (SELECT CAST(m AS DATE) AS valuation_month FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)),
+events AS (SELECT * FROM ({CHANGE_EVENTS_SQL}) WHERE topic = 'cdc.public.claims' AND ts_ms IS NOT NULL),
+states AS (
+  SELECT valuation_month, events.* FROM months JOIN events ON captured_at < valuation_month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY valuation_month, id ORDER BY ts_ms DESC, "offset" DESC, "partition" DESC) = 1),
+counted AS (
+  SELECT valuation_month, TRY_CAST(json_extract_string(j, '$.paid_amount') AS DECIMAL(18,2)) AS paid_amount,
+    CAST(date_trunc('month', try_strptime(json_extract_string(j, '$.service_date'), '%Y-%m-%d')) AS DATE) AS service_month
+  FROM states WHERE cdc_op <> 'DELETE')
+SELECT service_month, valuation_month, date_diff('month', service_month, valuation_month) AS development_month,
+  count(*) AS claims, sum(paid_amount) AS paid_to_date
+FROM counted GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "claims_bootstrap_from_extract": CLAIMS_BOOTSTRAP_FROM_EXTRACT_SQL,
+    "paid_development_triangle": PAID_DEVELOPMENT_TRIANGLE_SQL,
     "claims_plan_at_service": CLAIMS_PLAN_AT_SERVICE_SQL,
     "daily_claim_summary": DAILY_CLAIM_SUMMARY_SQL,
     "current_claim_state": CURRENT_CLAIM_STATE_SQL,

@@ -13,7 +13,9 @@ from changeloom.operators.capture import apply_changes, diff_snapshots
 from changeloom.operators.decode import arrival_order, change_events, classify_messages
 from changeloom.operators.merge import apply_in_arrival_order
 from changeloom.operators.staging import restamp_payload
+from changeloom.plans.monitoring import key_partition_conflicts
 from changeloom.sources.tables import MESSAGE_SCHEMA
+from tests.compare import rows_of_spark
 
 
 def test_base64_decimals(spark):
@@ -130,3 +132,11 @@ def test_change_events_rank_untimed_below_timed(spark):
 
 def test_arrival_order_columns():
     assert len(arrival_order()) == 3
+
+
+def test_keys_in_several_partitions_are_reported(spark, scratch_dir):
+    """A made-up log in which one key moves to another partition."""
+    sent = [(0, 1, "moved"), (0, 1, "moved"), (2, 1, "moved"), (1, 1, "settled"), (1, 2, "settled"), (3, 1, None)]
+    rows = [("cdc.public.claims", partition, offset, key and key.encode(), b"{}", None) for partition, offset, key in sent]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/change_messages.parquet")
+    assert rows_of_spark(key_partition_conflicts(spark, scratch_dir)) == [("cdc.public.claims", "moved", 2, 2)]
