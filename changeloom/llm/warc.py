@@ -23,6 +23,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeloom.sources.sinks import materialize
+
 DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame; all its bytes are ASCII, as a separator must be.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
@@ -32,6 +34,7 @@ LEVEL = 3
 DATE = "2024-01-01T00:00:00Z"
 
 _ID_SPACE = 0x6368_616E_6765_8C6F << 64  # upper half of the record ids, a version 8 UUID
+_NEGATIVE = 1 << 64  # this bit of them is cleared for ids below zero
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -39,13 +42,16 @@ def record_id(page_id: int | None) -> str:
     """A record's id, from which :func:`page_of` gets the page's id back."""
     if page_id is None:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, 'no page id').urn}>"
-    return f"<{uuid.UUID(int=_ID_SPACE | 1 << 63 | (page_id & (1 << 63) - 1)).urn}>"
+    space = _ID_SPACE ^ _NEGATIVE if page_id < 0 else _ID_SPACE
+    return f"<{uuid.UUID(int=space | 1 << 63 | (page_id & (1 << 63) - 1)).urn}>"
 
 
 def page_of(record: str | None) -> int | None:
     """The page id in a record id."""
     value = uuid.UUID(record[1:-1]).int if record else 0
-    return value & (1 << 63) - 1 if value >> 64 == _ID_SPACE >> 64 else None
+    if (value | _NEGATIVE) >> 64 != _ID_SPACE >> 64:
+        return None
+    return (value & (1 << 63) - 1) - (0 if value & _NEGATIVE else 1 << 63)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -115,13 +121,16 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0) -> None:
     Null html is an empty payload. Of pages with equal payloads of at least
     ``min_payload`` bytes the one with the lowest id is written in full, and the
     others as revisits of it. Rows that repeat that id are all written in full.
+
+    The first page of every payload is written as a table before the full rows meet it, so
+    Spark can split the rows of a payload that very many pages share.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("html"))
     keyed = rows.withColumn("digest", F.sha1("html"))
-    first = keyed.groupBy("digest").agg(F.min("page_id").alias("first_id"))
+    first = materialize(pages.sparkSession, keyed.groupBy("digest").agg(F.min("page_id").alias("first_id")), "first-pages")
     large = F.octet_length("html") >= min_payload
-    frames = (keyed.join(first, "digest")
+    frames = (keyed.join(first.hint("shuffle_hash"), "digest")
               .withColumn("revisit", F.coalesce(large & ~F.col("page_id").eqNullSafe(F.col("first_id")), F.lit(False)))
               .mapInArrow(_frames(build_dictionary(pages)), "frame binary"))
     (frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode())

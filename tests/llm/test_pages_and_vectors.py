@@ -18,6 +18,7 @@ from changeloom.session import new_work_dir
 def pages(spark):
     rows = [(i, f"http://a.example/{i}\r\nX: 1", f"<html><p>page {i % 150} {'text ' * 80}</p></html>") for i in range(300)]
     rows += [(900, None, None), (901, "", ""), (None, "http://b.example/é", "\x00é"), (902, None, "x" * 200000)]
+    rows += [(-5, None, "below zero"), (7_000, None, "below zero"), (-2 ** 63, None, "least"), (2 ** 63 - 1, None, "least")]
     return spark.createDataFrame([(*r, 1) for r in rows], "page_id long, url string, html string, digest int")
 
 
