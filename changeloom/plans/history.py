@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from changeloom.functions.cdc import source_time
 from changeloom.functions.payload import payload_date, payload_decimal, payload_string_strict, payload_text
 from changeloom.operators.decode import LONG_MIN, change_events, distinct_messages
+from changeloom.operators.median import median_per_group
 from changeloom.operators.sequence import keyed_sequence
 from changeloom.operators.specs import CLAIMS, MEMBERS
+from changeloom.sources.sinks import materialize
 from changeloom.sources.tables import read_change_messages, read_table
 
 
@@ -92,10 +94,15 @@ def claim_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(F.struct(payload_text(p, "claim_type").alias("claim_type"), "captured_at", "ts_ms"), order).alias("f"),
         F.min(F.when(decided, F.col("ts_ms"))).alias("decided_ms"))
     days = (F.col("decided_ms") - F.col("f.ts_ms")) / F.lit(86_400_000.0)
-    return (claims.select("f.claim_type", F.trunc("f.captured_at", "month").alias("month"), days.alias("days"))
-            .groupBy("claim_type", "month")
-            .agg(F.count(F.lit(1)).alias("claims"), F.count("days").alias("decided_claims"),
-                 F.avg("days").alias("avg_days"), F.median("days").alias("median_days")))
+    claims = materialize(spark, claims.select("id", "f.claim_type", F.trunc("f.captured_at", "month").alias("month"),
+                                              days.alias("days")), "claim-durations")
+    group = ["claim_type", "month"]
+    figures = claims.groupBy(*group).agg(F.count(F.lit(1)).alias("claims"), F.count("days").alias("decided_claims"),
+                                         F.avg("days").alias("avg_days"))
+    medians = median_per_group(claims, group, "days", "id", "median_days")
+    same = [figures[c].eqNullSafe(medians[c]) for c in group]
+    return figures.join(medians, same[0] & same[1], "left").select(
+        *[figures[c] for c in figures.columns], "median_days")
 
 
 def paid_development_triangle(spark: SparkSession, data_dir: str, first: str = "2024-01-01", last: str = "2024-12-01"

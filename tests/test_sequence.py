@@ -1,10 +1,14 @@
 """The balanced per-key sequence equals a plain per-key window, however many
 slices a hot key is cut into."""
 
+import random
+import statistics
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changeloom.operators.median import median_per_group
 from changeloom.operators.sequence import keyed_sequence
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -22,3 +26,16 @@ def test_keyed_sequence_matches_window(spark, partitions):
                      F.lead("v").over(w).alias("n"), F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
                      F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), f"partitions={partitions}")
+
+
+def test_median_of_one_large_group_and_small_ones(spark):
+    rng = random.Random(5)
+    rows = [(None if i % 3 else "a", i % 2 if i % 3 else 0, rng.choice([None, 1.5, rng.random()]), i) for i in range(3000)]
+    rows += [("none", 0, None, 5000), ("one", 0, 2.0, 5001)]
+    df = spark.createDataFrame(rows, "kind string, part int, value double, id long")
+    groups = {}
+    for kind, part, value, _ in rows:
+        if value is not None:
+            groups.setdefault((kind, part), []).append(value)
+    got = {(r.kind, r.part): r.median for r in median_per_group(df, ["kind", "part"], "value", "id").collect()}
+    assert got == {group: statistics.median(values) for group, values in groups.items()}
