@@ -78,3 +78,10 @@ PROVIDERS = TableSpec(
 CAPTURED = (CLAIMS, MEMBERS, PROVIDERS)
 BY_TOPIC = {spec.topic: spec for spec in CAPTURED}
 BY_NAME = {spec.name: spec for spec in CAPTURED}
+
+
+def source_columns(spec: TableSpec) -> tuple:
+    """All columns of a source table in its own order, with their kinds."""
+    if spec is CLAIMS:
+        return CLAIM_COLUMNS
+    return ((spec.key, "text"), *spec.typed, *CLAIM_COLUMNS[-2:])

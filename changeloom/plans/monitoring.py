@@ -121,7 +121,8 @@ def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
                  source_time(F.max("ts_ms")).alias("last_seen")))
 
 
-def _violation_checks(spec) -> list[Column]:
+def violation_checks(spec) -> list[Column]:
+    """One column per constraint of a source table: what a payload breaks, or NULL."""
     p = F.col("payload")
     from changeloom.functions.payload import field, payload_string_strict
     checks = []
@@ -143,7 +144,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir).filter(F.col("cdc_op") != "DELETE")
     per_topic = None
     for spec in CAPTURED:
-        arr = F.filter(F.array(*_violation_checks(spec)), lambda x: x.isNotNull())
+        arr = F.filter(F.array(*violation_checks(spec)), lambda x: x.isNotNull())
         cond = F.col("topic") == F.lit(spec.topic)
         per_topic = F.when(cond, arr) if per_topic is None else per_topic.when(cond, arr)
     found = ev.select("topic", "partition", "offset", F.explode(per_topic).alias("v"))
