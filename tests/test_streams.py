@@ -100,3 +100,22 @@ def test_merge_stamps_only_rows_that_change(spark, scratch_dir):
         assert query.exception() is None
         times.append({r.claim_id: r.ingested_at for r in read_last_batch(spark, f"{scratch_dir}/out").collect()})
     assert times[0]["a"] == times[1]["a"] and times[0]["b"] < times[1]["b"]
+
+
+STATEFUL = ["stream_ingest_staging"]
+
+
+@pytest.mark.parametrize("job", STATEFUL)
+def test_small_batches_do_not_open_a_state_partition_per_shuffle_partition(spark, monkeypatch, job):
+    """The session's shuffles may be wide; a stream's state has a partition per core."""
+    finished = []
+    monkeypatch.setattr(streams, "_finish", lambda query: (query.awaitTermination(), finished.append(query)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        getattr(streams, job)(spark, data_dir("sf0.001"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = [s for query in finished for s in query.lastProgress["stateOperators"]]
+    assert states and all(s["numShufflePartitions"] <= 8 for s in states)
