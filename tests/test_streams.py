@@ -102,7 +102,10 @@ def test_merge_stamps_only_rows_that_change(spark, scratch_dir):
     assert times[0]["a"] == times[1]["a"] and times[0]["b"] < times[1]["b"]
 
 
-STATEFUL = ["stream_ingest_staging"]
+STATEFUL = [
+    "stream_ingest_staging",
+    "ingest_drain_available",
+]
 
 
 @pytest.mark.parametrize("job", STATEFUL)
