@@ -105,6 +105,7 @@ def test_merge_stamps_only_rows_that_change(spark, scratch_dir):
 STATEFUL = [
     "stream_ingest_staging",
     "ingest_drain_available",
+    "ingest_restart_resume",
 ]
 
 
