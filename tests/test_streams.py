@@ -106,6 +106,7 @@ STATEFUL = [
     "stream_ingest_staging",
     "ingest_drain_available",
     "ingest_restart_resume",
+    "stream_reject_sink",
 ]
 
 
