@@ -107,6 +107,7 @@ STATEFUL = [
     "ingest_drain_available",
     "ingest_restart_resume",
     "stream_reject_sink",
+    "stream_late_events",
 ]
 
 
