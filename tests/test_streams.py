@@ -109,6 +109,7 @@ STATEFUL = [
     "stream_reject_sink",
     "stream_late_events",
     "stream_current_claim_state",
+    "stream_member_state",
 ]
 
 
