@@ -110,6 +110,7 @@ STATEFUL = [
     "stream_late_events",
     "stream_current_claim_state",
     "stream_member_state",
+    "stream_provider_state",
 ]
 
 
