@@ -111,6 +111,7 @@ STATEFUL = [
     "stream_current_claim_state",
     "stream_member_state",
     "stream_provider_state",
+    "stream_daily_summary",
 ]
 
 
