@@ -112,6 +112,7 @@ STATEFUL = [
     "stream_member_state",
     "stream_provider_state",
     "stream_daily_summary",
+    "stream_conformed_merge",
 ]
 
 
