@@ -113,6 +113,7 @@ STATEFUL = [
     "stream_provider_state",
     "stream_daily_summary",
     "stream_conformed_merge",
+    "stream_capture_lag_monitor",
 ]
 
 
