@@ -2,6 +2,7 @@
 reference SQL), across micro-batch boundaries, redeliveries and restarts."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +103,7 @@ def test_merge_stamps_only_rows_that_change(spark, scratch_dir):
     assert times[0]["a"] == times[1]["a"] and times[0]["b"] < times[1]["b"]
 
 
+KEYS = {"claims": "claim_id", "members": "member_id", "providers": "provider_npi"}
 STATEFUL = [
     "stream_ingest_staging",
     "ingest_drain_available",
@@ -118,16 +120,24 @@ STATEFUL = [
 
 
 @pytest.mark.parametrize("job", STATEFUL)
-def test_small_batches_do_not_open_a_state_partition_per_shuffle_partition(spark, monkeypatch, job):
+def test_small_batches_do_not_open_a_state_partition_per_shuffle_partition(spark, monkeypatch, scratch_dir, job):
     """The session's shuffles may be wide; a stream's state has a partition per core."""
+    rows = [(f"cdc.public.{table}", 0, n, b"", f'{{"{key}": "{n}", "__op": "c", "__source_ts_ms": {n}}}'.encode(),
+             datetime(2024, 1, 1)) for table, key in KEYS.items() for n in range(3)]  # made up for the test
+    rows.append(("cdc.public.claims", 0, 3, b"", b"{", datetime(2024, 1, 1)))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/change_messages.parquet")
+    target = read_table(spark, data_dir(FOLDER), "conformed_claims").limit(0)
+    target.write.parquet(f"{scratch_dir}/conformed_claims.parquet")
+    options = {"batch_messages": 2, "stops": (1,)} if job == "ingest_restart_resume" else {}
     finished = []
     monkeypatch.setattr(streams, "_finish", lambda query: (query.awaitTermination(), finished.append(query)))
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 40)
     try:
-        getattr(streams, job)(spark, data_dir("sf0.001"))
+        result = getattr(streams, job)(spark, scratch_dir, **options)
+        assert not result.isEmpty()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    states = [s for query in finished for s in query.lastProgress["stateOperators"]]
+    states = [s for query in finished for p in query.recentProgress for s in p["stateOperators"]]
     assert states and all(s["numShufflePartitions"] <= 8 for s in states)
