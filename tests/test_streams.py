@@ -3,6 +3,7 @@ reference SQL), across micro-batch boundaries, redeliveries and restarts."""
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,13 +120,17 @@ STATEFUL = [
 ]
 
 
-@pytest.mark.parametrize("job", STATEFUL)
-def test_small_batches_do_not_open_a_state_partition_per_shuffle_partition(spark, monkeypatch, scratch_dir, job):
-    """The session's shuffles may be wide; a stream's state has a partition per core."""
+def write_small_log(spark, folder):
     rows = [(f"cdc.public.{table}", 0, n, b"", f'{{"{key}": "{n}", "__op": "c", "__source_ts_ms": {n}}}'.encode(),
              datetime(2024, 1, 1)) for table, key in KEYS.items() for n in range(3)]  # made up for the test
     rows.append(("cdc.public.claims", 0, 3, b"", b"{", datetime(2024, 1, 1)))
-    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/change_messages.parquet")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{folder}/change_messages.parquet")
+
+
+@pytest.mark.parametrize("job", STATEFUL)
+def test_small_batches_do_not_open_a_state_partition_per_shuffle_partition(spark, monkeypatch, scratch_dir, job):
+    """The session's shuffles may be wide; a stream's state has a partition per core."""
+    write_small_log(spark, scratch_dir)
     target = read_table(spark, data_dir(FOLDER), "conformed_claims").limit(0)
     target.write.parquet(f"{scratch_dir}/conformed_claims.parquet")
     options = {"batch_messages": 2, "stops": (1,)} if job == "ingest_restart_resume" else {}
@@ -141,3 +146,17 @@ def test_small_batches_do_not_open_a_state_partition_per_shuffle_partition(spark
         spark.conf.set("spark.sql.shuffle.partitions", before)
     states = [s for query in finished for p in query.recentProgress for s in p["stateOperators"]]
     assert states and all(s["numShufflePartitions"] <= 8 for s in states)
+
+
+SAVED_BY_CHANGES = [
+    "stream_current_claim_state",
+]
+
+
+@pytest.mark.parametrize("job", SAVED_BY_CHANGES)
+def test_a_batch_saves_only_its_changes_to_the_state(spark, monkeypatch, scratch_dir, job):
+    """A batch's cost follows its own rows, not the state files written so far."""
+    write_small_log(spark, scratch_dir)
+    monkeypatch.setattr(streams, "new_work_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    assert not getattr(streams, job)(spark, scratch_dir).isEmpty()
+    assert list(Path(scratch_dir).glob("*/_checkpoint/state/**/*.changelog"))
