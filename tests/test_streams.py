@@ -14,6 +14,7 @@ from changeloom.plans.reference_sql import STREAM_REFERENCE_SQL
 from changeloom.operators.decode import distinct_messages
 from changeloom.plans.merges import CONFORMED_COLUMNS
 from changeloom.plans.streams import start_conformed_merge
+from changeloom.session import stream_state
 from changeloom.sources.sinks import read_last_batch
 from changeloom.sources.tables import MESSAGE_SCHEMA, read_change_messages, read_table
 from changeloom.sources.topics import land_topic_files, read_change_stream
@@ -163,3 +164,14 @@ def test_a_batch_saves_only_its_changes_to_the_state(spark, monkeypatch, scratch
     monkeypatch.setattr(streams, "new_work_dir", lambda spark, name: f"{scratch_dir}/{name}")
     assert not getattr(streams, job)(spark, scratch_dir).isEmpty()
     assert list(Path(scratch_dir).glob("*/_checkpoint/state/**/*.changelog"))
+
+
+def test_state_has_no_more_partitions_than_cores(spark):
+    """Else every micro-batch waits for a second round of tasks."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        with stream_state(spark):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
