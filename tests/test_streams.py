@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.plans import ingest, streams
+from changeloom.plans import incremental, ingest, streams
 from changeloom.plans.incremental import incremental_batches_state
 from changeloom.plans.reference_sql import STREAM_REFERENCE_SQL
 from changeloom.operators.decode import distinct_messages
@@ -175,3 +175,19 @@ def test_state_has_no_more_partitions_than_cores(spark):
             assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_fold_step_writes_only_the_claims_of_its_batch(spark, monkeypatch, scratch_dir):
+    """Full states come at doubling distances; an older event that arrives later changes nothing."""
+    times = [5, 5, 5, 5, 5, 5, 9, 1, 1, 9, 5, 5, 5, 5]  # made up for the test
+    rows = [("cdc.public.claims", 0, n, b"", f'{{"claim_id": "{n % 6}", "claim_status": "s{n}", "__op": "u", '
+             f'"__source_ts_ms": {time}}}'.encode(), datetime(2024, 1, 1, 0, n)) for n, time in enumerate(times)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/change_messages.parquet")
+    monkeypatch.setattr(incremental, "new_work_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    monkeypatch.setattr(incremental, "FIRST_FULL_STATE", 2)
+    state = {r.claim_id: r.claim_status for r in incremental_batches_state(spark, scratch_dir, batch_size=2).collect()}
+    assert state == {"0": "s6", "1": "s13", "2": "s2", "3": "s9", "4": "s10", "5": "s11"}
+    steps = list(Path(scratch_dir).glob("incremental/state/since=*/batch=*"))
+    assert len(steps) == 7
+    assert all(spark.read.parquet(str(step)).count() == 2 for step in steps)
+    assert {p.name for p in Path(scratch_dir).glob("incremental/state/full=*")} == {"full=2", "full=4"}
