@@ -166,6 +166,28 @@ def test_a_batch_saves_only_its_changes_to_the_state(spark, monkeypatch, scratch
     assert list(Path(scratch_dir).glob("*/_checkpoint/state/**/*.changelog"))
 
 
+def run_on_wide_log(spark, monkeypatch, folder, job):
+    """Runs a job over a small log that many tasks write; returns its result and the sizes of its micro-batches."""
+    write_small_log(spark, folder)
+    finished = []
+    monkeypatch.setattr(streams, "_finish", lambda query: (query.awaitTermination(), finished.append(query)))
+    wide = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in wide}
+    try:
+        for key, value in wide.items():
+            spark.conf.set(key, value)
+        rows = getattr(streams, job)(spark, folder).count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    return rows, [p["numInputRows"] for query in finished for p in query.recentProgress if p["numInputRows"]]
+
+
+def test_member_stream_takes_one_batch_for_few_members(spark, monkeypatch, scratch_dir):
+    """Neither other topics' messages nor the tasks that wrote the log add micro-batches."""
+    assert run_on_wide_log(spark, monkeypatch, scratch_dir, "stream_member_state") == (3, [3])
+
+
 def test_state_has_no_more_partitions_than_cores(spark):
     """Else every micro-batch waits for a second round of tasks."""
     before = spark.conf.get("spark.sql.shuffle.partitions")
