@@ -188,6 +188,17 @@ def test_member_stream_takes_one_batch_for_few_members(spark, monkeypatch, scrat
     assert run_on_wide_log(spark, monkeypatch, scratch_dir, "stream_member_state") == (3, [3])
 
 
+def test_provider_stream_takes_one_batch_for_few_providers(spark, monkeypatch, scratch_dir):
+    assert run_on_wide_log(spark, monkeypatch, scratch_dir, "stream_provider_state") == (3, [3])
+
+
+def test_provider_stream_over_a_log_without_providers_is_empty(spark, scratch_dir):
+    row = ("cdc.public.members", 0, 1, b"", b'{"member_id": "1", "__op": "c"}', datetime(2024, 1, 1))  # made up for the test
+    spark.createDataFrame([row], MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/change_messages.parquet")
+    providers = streams.stream_provider_state(spark, scratch_dir)
+    assert providers.isEmpty() and "provider_npi" in providers.columns
+
+
 def test_state_has_no_more_partitions_than_cores(spark):
     """Else every micro-batch waits for a second round of tasks."""
     before = spark.conf.get("spark.sql.shuffle.partitions")
